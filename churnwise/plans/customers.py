@@ -193,3 +193,14 @@ def modal_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's most frequent country before the snapshot."""
     clean = prepared(spark, data_dir)
     return FE.modal_country(FE.history(clean, FE.snapshot_of(clean)))
+
+
+def matrix_with_cadence(spark: SparkSession, data_dir: str):
+    """(stored clean table, snapshot, lazy matrix with dominant segment and window)."""
+    clean = prepared(spark, data_dir)
+    snapshot = FE.snapshot_of(clean)
+    matrix = FE.customer_matrix(clean, snapshot, read_cadence_policy(spark, data_dir), keep_cadence=True)
+    return clean, snapshot, matrix
+
+
+LABELLED_SQL_PREFIX = _with_clean(PREPARE_TRANSACTIONS_SQL)
