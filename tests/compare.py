@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import duckdb
 import numpy as np
 import pandas as pd
@@ -24,7 +26,7 @@ def _normalise(pdf: pd.DataFrame, float_cols: list[str]) -> pd.DataFrame:
             out[c] = pd.to_numeric(pdf[c], errors="coerce").astype(float)
         else:
             out[c] = pdf[c].map(lambda v: None if v is None or (isinstance(v, float) and np.isnan(v))
-                                else str(pd.Timestamp(v)) if isinstance(v, (pd.Timestamp, np.datetime64))
+                                else str(pd.Timestamp(v)) if isinstance(v, (pd.Timestamp, np.datetime64, dt.date))
                                 else str(v))
     return out
 
