@@ -213,7 +213,8 @@ def family_pipeline(family: str, numeric: list[str], categorical: list[str], see
     return pipeline, grid, labels
 
 
-def churn_probability(predictions: DataFrame) -> F.Column:
+def churn_probability(predictions: DataFrame | None = None) -> F.Column:
+    """Class-1 probability from the model's probability vector."""
     return vector_to_array(F.col("probability"))[1]
 
 

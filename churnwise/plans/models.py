@@ -145,9 +145,9 @@ class TrainingRun:
 
 def score(model: PipelineModel, rows: DataFrame) -> DataFrame:
     """Churn probability and class (probability > 0.5) per row."""
-    out = model.transform(rows)
-    p = M.churn_probability(out)
-    return out.withColumn("probability", p).withColumn("prediction", F.when(p > 0.5, 1).otherwise(0))
+    out = model.transform(rows).withColumn("_p1", M.churn_probability(None))
+    return (out.withColumn("probability", F.col("_p1"))
+               .withColumn("prediction", F.when(F.col("_p1") > 0.5, 1).otherwise(0)).drop("_p1"))
 
 
 def odds_ratios(spark: SparkSession, lr_model, names: list[str]) -> DataFrame:
@@ -183,7 +183,7 @@ def training_run(spark: SparkSession, data_dir: str) -> TrainingRun:
 
 # ---- jobs -----------------------------------------------------------------
 
-def stratified_split_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def split_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """75/25 train / test split of customers keeping churn proportions."""
     return stratified_split(customer_matrix(spark, data_dir)).select(M.ID, M.LABEL, "split")
 
