@@ -58,6 +58,20 @@ def assign_folds(train: DataFrame, folds: int = FOLDS, seed: int = SEED) -> Data
     return ranked.withColumn("fold", ((F.col("_rank") - 1) % folds).cast("int")).drop("_rank")
 
 
+ROWS_PER_PARTITION = 50_000
+
+
+def sized(df: DataFrame, rows_per_partition: int = ROWS_PER_PARTITION) -> DataFrame:
+    """Repartition a model input to about ``rows_per_partition`` rows per task.
+
+    Every boosting round and every solver step is a Spark job over the cached
+    training rows; with few rows, fewer partitions mean less scheduling per
+    job, and with many rows the work still spreads over the cluster.
+    """
+    n = df.count()
+    return df.repartition(max(1, math.ceil(n / rows_per_partition)))
+
+
 def matrix_fingerprint(cm: DataFrame) -> str:
     """Content fingerprint of the matrix: row count and an order-free hash sum."""
     row = cm.agg(F.count(F.lit(1)).alias("n"), F.sum(F.xxhash64(*cm.columns).cast("decimal(38,0)")).alias("h")).first()
@@ -94,7 +108,7 @@ class TrainingRun:
         return self.spark.read.parquet(done).first().asDict()
 
     def _train_family(self, family: str) -> None:
-        train = assign_folds(self._rows("train")).cache()
+        train = sized(assign_folds(self._rows("train"))).cache()
         test = self._rows("test")
         pipeline, grid, labels = M.family_pipeline(family, self.numeric, self.categorical, SEED)
         evaluator = BinaryClassificationEvaluator(rawPredictionCol="probability", labelCol=M.LABEL,
