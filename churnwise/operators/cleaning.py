@@ -92,6 +92,10 @@ def impute_price(tx: DataFrame) -> DataFrame:
     Only the few rows that need a price are joined with the per-code means;
     the priced rows pass through without a shuffle.  The mean table has one
     row per product code; the planner broadcasts it when its size allows.
+    Filters on the de-duplicated rows are pushed below the de-duplication, so
+    the priced rows are de-duplicated once for the output and once for the
+    means: two shuffles keyed by whole rows, which no hot product can skew
+    (sharing one shuffle would need a shuffle keyed by product code).
     """
     cols = tx.columns
     fill = price_fill_table(tx)

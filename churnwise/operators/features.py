@@ -73,15 +73,12 @@ def modal_country(hist: DataFrame) -> DataFrame:
     per-customer step sees one row per country, not one per line.
     """
     counts = hist.groupBy("customer_id", "country").agg(F.count(F.lit(1)).alias("n"))
-    best = (counts.filter(F.col("country").isNotNull())
-                  .groupBy("customer_id")
-                  .agg(F.min(F.struct((-F.col("n")).alias("neg_n"), F.col("country"))).alias("best"),
-                       F.count(F.lit(1)).alias("countries")))
-    customers = counts.select("customer_id").distinct()
-    return (customers.join(best, "customer_id", "left")
-                     .select("customer_id",
-                             F.coalesce(F.col("best.country"), F.lit("Unknown")).alias("country"),
-                             F.coalesce(F.col("countries"), F.lit(0)).cast("bigint").alias("countries")))
+    known = F.col("country").isNotNull()
+    best = (counts.groupBy("customer_id")
+                  .agg(F.min(F.when(known, F.struct((-F.col("n")).alias("neg_n"), F.col("country")))).alias("best"),
+                       F.count_if(known).alias("countries")))
+    return best.select("customer_id", F.coalesce(F.col("best.country"), F.lit("Unknown")).alias("country"),
+                       F.col("countries").cast("bigint"))
 
 
 def _invoice_level(hist: DataFrame, cluster_ids: Sequence[int]) -> DataFrame:

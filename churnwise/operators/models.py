@@ -234,3 +234,43 @@ def classifier_stage(model):
 
 def test_size(n: int, fraction: float = 0.25) -> int:
     return math.ceil(fraction * n)
+
+
+def round_prefixes(grid) -> dict[int, list[tuple[int, int]]]:
+    """Candidates to fit, each with the (candidate, rounds) it also covers.
+
+    A boosted candidate covers every candidate with the same settings but
+    fewer rounds; other candidates cover nothing and are all fitted.
+    """
+    rounds_param = next((p for pm in grid for p in pm if p.name == "maxIter"), None)
+    if rounds_param is None or not any(p.name == "stepSize" for pm in grid for p in pm):
+        return {i: [] for i in range(len(grid))}
+
+    def rest(pm):
+        return tuple(sorted((p.name, v) for p, v in pm.items() if p.name != "maxIter"))
+
+    fit: dict[int, list[tuple[int, int]]] = {}
+    for i, pm in enumerate(grid):
+        longest = max((j for j, other in enumerate(grid) if rest(other) == rest(pm)),
+                      key=lambda j: (grid[j][rounds_param], -j))
+        if longest == i:
+            fit.setdefault(i, [])
+        else:
+            fit.setdefault(longest, []).append((i, pm[rounds_param]))
+    return fit
+
+
+def prefix_margin(model, rows: DataFrame, rounds: int) -> DataFrame:
+    """Rows with ``_margin``: the boosted model's score using only its first ``rounds`` trees.
+
+    The margin is the weighted sum of tree predictions, the quantity the
+    model's probability is a monotone function of.
+    """
+    from pyspark.ml import PipelineModel
+    booster = model.stages[-1]
+    feats = PipelineModel(stages=model.stages[:-1]).transform(rows)
+    trees, weights = booster.trees[:rounds], booster.treeWeights[:rounds]
+    for i, tree in enumerate(trees):
+        feats = tree.copy({tree.predictionCol: f"_tree{i}"}).transform(feats)
+    margin = sum(F.col(f"_tree{i}") * float(w) for i, w in enumerate(weights))
+    return feats.withColumn("_margin", margin.cast("double"))

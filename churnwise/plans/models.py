@@ -11,10 +11,10 @@ families resumes with the remaining ones.
 from __future__ import annotations
 
 import math
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.tuning import CrossValidator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,7 +31,13 @@ from churnwise.sources.tables import read_cadence_policy
 SEED = 42
 TEST_FRACTION = 0.25
 FOLDS = 5
-CV_PARALLELISM = 4
+FIT_PARALLELISM = 8
+
+
+def auc_evaluator() -> BinaryClassificationEvaluator:
+    """Exact ROC AUC (no down-sampling of the curve) on the churn probability."""
+    return BinaryClassificationEvaluator(rawPredictionCol="probability", labelCol=M.LABEL,
+                                         metricName="areaUnderROC", numBins=0)
 LOGISTIC_C = 1.0
 
 
@@ -104,24 +110,57 @@ class TrainingRun:
         """Tune, refit, score and save one family unless already stored."""
         done = self._p(family, "summary")
         if not path_exists(self.spark, f"{done}/_SUCCESS"):
-            self._train_family(family)
+            self.train([family])
         return self.spark.read.parquet(done).first().asDict()
 
-    def _train_family(self, family: str) -> None:
+    def train(self, families: list[str] = M.FAMILIES) -> None:
+        """Cross-validate every (candidate, fold) of the families not stored yet,
+        then refit, score and save each family's winner.
+
+        All fits are independent Spark jobs submitted together from a thread
+        pool, so small folds keep every core busy; each fit refits the whole
+        pipeline (imputation, scaling, indicators, class weights) on its rows.
+        """
+        todo = [f for f in families if not path_exists(self.spark, self._p(f, "summary", "_SUCCESS"))]
+        if not todo:
+            return
         train = sized(assign_folds(self._rows("train"))).cache()
-        test = self._rows("test")
-        pipeline, grid, labels = M.family_pipeline(family, self.numeric, self.categorical, SEED)
-        evaluator = BinaryClassificationEvaluator(rawPredictionCol="probability", labelCol=M.LABEL,
-                                                  metricName="areaUnderROC", numBins=0)
-        cv = CrossValidator(estimator=pipeline, estimatorParamMaps=grid, evaluator=evaluator,
-                            foldCol="fold", numFolds=FOLDS, parallelism=CV_PARALLELISM, seed=SEED)
-        cv_model = cv.fit(train)
-        best = max(range(len(labels)), key=lambda i: (cv_model.avgMetrics[i], -i))
+        specs = {f: M.family_pipeline(f, self.numeric, self.categorical, SEED) for f in todo}
+        # Boosting without subsampling is deterministic, so a candidate with
+        # fewer rounds is the prefix of one with more rounds and otherwise the
+        # same settings: fit the longest and score its shorter prefixes too.
+        covers = {f: M.round_prefixes(specs[f][1]) for f in todo}
+        tasks = [(f, i, k) for f in todo for i in covers[f] for k in range(FOLDS)]
+        # the longest fits (most boosting rounds, deepest trees) go first
+        tasks.sort(key=lambda t: (t[0] != "boosted_trees", -t[1]))
+
+        def fold_auc(task):
+            f, i, k = task
+            pipeline, grid, _ = specs[f]
+            model = pipeline.copy(grid[i]).fit(train.filter(F.col("fold") != k))
+            held_out = train.filter(F.col("fold") == k)
+            out = [((f, i, k), auc_evaluator().evaluate(model.transform(held_out)))]
+            for j, rounds in covers[f][i]:
+                scored = M.prefix_margin(model, held_out, rounds)
+                out.append(((f, j, k), auc_evaluator().setRawPredictionCol("_margin").evaluate(scored)))
+            return out
+
+        with ThreadPoolExecutor(max_workers=FIT_PARALLELISM) as pool:
+            aucs = dict(pair for pairs in pool.map(fold_auc, tasks) for pair in pairs)
+        with ThreadPoolExecutor(max_workers=len(todo)) as pool:
+            list(pool.map(lambda f: self._finish_family(f, specs[f], aucs, train), todo))
+        train.unpersist()
+
+    def _finish_family(self, family: str, spec, aucs: dict, train: DataFrame) -> None:
+        pipeline, grid, labels = spec
+        means = [sum(aucs[(family, i, k)] for k in range(FOLDS)) / FOLDS for i in range(len(grid))]
+        best = max(range(len(labels)), key=lambda i: (means[i], -i))
         write_table(self.spark.createDataFrame(
-            [(family, lab, float(auc), i == best) for i, (lab, auc) in enumerate(zip(labels, cv_model.avgMetrics))],
+            [(family, lab, float(auc), i == best) for i, (lab, auc) in enumerate(zip(labels, means))],
             "model_family string, params string, cv_auc double, is_best boolean"), self._p(family, "cv"))
-        model: PipelineModel = cv_model.bestModel
+        model: PipelineModel = pipeline.copy(grid[best]).fit(train)
         model.write().overwrite().save(self._p(family, "model"))
+        test = self._rows("test")
         scored = score(model, test).withColumn("model_family", F.lit(family))
         scored = write_and_reload(scored.select("model_family", M.ID, M.LABEL, "probability", "prediction"),
                                   self._p(family, "scores"))
@@ -141,9 +180,9 @@ class TrainingRun:
         write_table(self.spark.createDataFrame([summary], "model_family string, best_params string, roc_auc double, "
                                                           "churn_recall double, churn_f1 double, test_customers long"),
                     self._p(family, "summary"))
-        train.unpersist()
 
     def results(self) -> DataFrame:
+        self.train()
         rows = [self.family(f) for f in M.FAMILIES]
         return self.spark.createDataFrame(rows, "model_family string, best_params string, roc_auc double, "
                                                 "churn_recall double, churn_f1 double, test_customers long")
@@ -281,6 +320,7 @@ def logistic_odds_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
 def tune_classifiers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean five-fold ROC AUC of every candidate of the three grids."""
     run = training_run(spark, data_dir)
+    run.train()
     parts = [run.table(f, "cv") for f in M.FAMILIES]
     out = parts[0]
     for p in parts[1:]:
@@ -296,6 +336,7 @@ def train_churn_models(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hold-out churn probability and class from each family's winner."""
     run = training_run(spark, data_dir)
+    run.train()
     parts = [run.table(f, "scores") for f in M.FAMILIES]
     out = parts[0]
     for p in parts[1:]:

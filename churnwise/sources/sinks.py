@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -48,4 +49,7 @@ def record_metrics(spark: SparkSession, path: str, job: str, metrics: dict) -> N
             rows.append((now, job, name, float(value), None))
         else:
             rows.append((now, job, name, None, None if value is None else str(value)))
-    spark.createDataFrame(rows, METRIC_SCHEMA).coalesce(1).write.mode("append").parquet(path)
+    # Each record goes to its own folder: appends from concurrent jobs to one
+    # folder would share the committer's temporary directory.
+    part = f"{path.rstrip('/')}/record={now.strftime('%Y%m%dT%H%M%S')}-{uuid.uuid4().hex[:12]}"
+    spark.createDataFrame(rows, METRIC_SCHEMA).coalesce(1).write.mode("overwrite").parquet(part)
