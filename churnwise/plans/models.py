@@ -65,6 +65,8 @@ def assign_folds(train: DataFrame, folds: int = FOLDS, seed: int = SEED) -> Data
 
 
 ROWS_PER_PARTITION = 50_000
+# Part of the stored-run folder name; change it when the stored results change meaning.
+TRAINING_LAYOUT = "v1"
 
 
 def sized(df: DataFrame, rows_per_partition: int = ROWS_PER_PARTITION) -> DataFrame:
@@ -91,7 +93,7 @@ class TrainingRun:
         self.spark = spark
         self.cm = cm
         self.numeric, self.categorical = M.feature_roles(cm)
-        self.path = f"{root}/training/{matrix_fingerprint(cm)}"
+        self.path = f"{root}/training/{TRAINING_LAYOUT}-{matrix_fingerprint(cm)}"
 
     def _p(self, *parts: str) -> str:
         return "/".join([self.path, *parts])
