@@ -13,7 +13,7 @@ from churnwise.operators import features as FE
 from churnwise.operators import stats as S
 from churnwise.plans.cleaning import PREPARE_TRANSACTIONS_SQL
 from churnwise.plans.customers import LABELLED_SQL_PREFIX, customer_matrix, matrix_with_cadence
-from churnwise.plans.profiling import _STANDARD_VIEW_SQL, standard_view
+from churnwise.plans.profiling import STANDARD_VIEW_CTE, standard_view
 from churnwise.session import output_path
 from churnwise.sources.sinks import write_table
 from churnwise.sources.tables import read_cadence_policy, read_invoice_lines
@@ -126,7 +126,7 @@ GROUP BY grid.measure, grid.is_churned, grid.point_no, grid.px, grid.h
 
 FEATURE_DENSITY_SQL = _density_sql()
 
-QUANTILE_FENCES_SQL = LABELLED_SQL_PREFIX + ", " + _STANDARD_VIEW_SQL + f""",
+QUANTILE_FENCES_SQL = LABELLED_SQL_PREFIX + ", " + STANDARD_VIEW_CTE + f""",
 v AS (SELECT quantity, CASE WHEN isnan(quantity * price) THEN NULL ELSE quantity * price END AS value
       FROM standard)
 SELECT 'sales' AS side, 'quantity' AS measure, {FENCE_QUANTILE} AS quantile,

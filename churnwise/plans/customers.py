@@ -86,25 +86,25 @@ sales AS (
 )
 """
 
-_FEATURE_SELECT = """customer_id, lifetime_spend, avg_quantity_per_line, total_line_items, country,
+FEATURE_SELECT_SQL = """customer_id, lifetime_spend, avg_quantity_per_line, total_line_items, country,
   recency, frequency, return_recency, return_frequency, total_return_value, avg_return_value,
   total_return_line_items, avg_return_quantity_per_line, tenure_days, aov, purchase_velocity,
   return_value_ratio, spend_cluster_unclassified, spend_cluster_0, spend_cluster_1, spend_cluster_2,
   cluster_median_delta, financial_momentum, lifespan_consistency"""
 
 
-def _with_clean(clean_sql: str) -> str:
+def with_clean_cte(clean_sql: str) -> str:
     return f"WITH clean AS ({clean_sql}),\n{_FEATURES_CTES}"
 
 
-CUSTOMER_FEATURES_SQL = _with_clean(PREPARE_TRANSACTIONS_SQL) + f"SELECT {_FEATURE_SELECT} FROM feats"
+CUSTOMER_FEATURES_SQL = with_clean_cte(PREPARE_TRANSACTIONS_SQL) + f"SELECT {FEATURE_SELECT_SQL} FROM feats"
 
-CHURN_LABELS_SQL = (_with_clean(PREPARE_TRANSACTIONS_SQL)
+CHURN_LABELS_SQL = (with_clean_cte(PREPARE_TRANSACTIONS_SQL)
                     + "SELECT customer_id, CAST(dominant_cluster AS INTEGER) AS dominant_cluster, "
                       "window_days, is_churned FROM labelled")
 
-CUSTOMER_MATRIX_SQL = (_with_clean(PREPARE_TRANSACTIONS_SQL)
-                       + f"SELECT {_FEATURE_SELECT}, is_churned FROM labelled")
+CUSTOMER_MATRIX_SQL = (with_clean_cte(PREPARE_TRANSACTIONS_SQL)
+                       + f"SELECT {FEATURE_SELECT_SQL}, is_churned FROM labelled")
 
 SNAPSHOT_BOUNDARY_SQL = f"""
 WITH clean AS ({PREPARE_TRANSACTIONS_SQL}),
@@ -203,4 +203,4 @@ def matrix_with_cadence(spark: SparkSession, data_dir: str):
     return clean, snapshot, matrix
 
 
-LABELLED_SQL_PREFIX = _with_clean(PREPARE_TRANSACTIONS_SQL)
+LABELLED_SQL_PREFIX = with_clean_cte(PREPARE_TRANSACTIONS_SQL)

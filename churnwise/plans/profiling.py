@@ -16,7 +16,7 @@ _ADMIN_SQL_LIST = ", ".join(f"'{c}'" for c in ADMIN_CODES)
 
 # DuckDB reference: invoice lines of named customers with trimmed codes and
 # normalised descriptions, restricted to standard product codes.
-_STANDARD_VIEW_SQL = r"""
+STANDARD_VIEW_CTE = r"""
 standard AS (
   SELECT invoice, stock_code,
          CASE WHEN description IS NULL OR description IN ('nan', 'NaN') THEN '' ELSE description END
@@ -28,7 +28,7 @@ standard AS (
 )
 """
 
-STANDARD_CODE_LINES_SQL = "WITH " + _STANDARD_VIEW_SQL + """
+STANDARD_CODE_LINES_SQL = "WITH " + STANDARD_VIEW_CTE + """
 SELECT invoice, stock_code, description, quantity, invoice_date, price, customer_id, country FROM standard
 """
 
@@ -101,7 +101,7 @@ DESCRIBE_NAMES = ["p25", "p50", "p75", "p90", "p95", "p99", "p995", "p999", "p99
 def _describe_sql() -> str:
     qs = ", ".join(str(q) for q in DESCRIBE_PERCENTILES)
     cols = ", ".join(f"qs[{i + 1}] AS {n}" for i, n in enumerate(DESCRIBE_NAMES))
-    return ("WITH " + _STANDARD_VIEW_SQL + f""",
+    return ("WITH " + STANDARD_VIEW_CTE + f""",
 lines AS (SELECT quantity, price, quantity * price AS value FROM standard),
 subsets AS (
   SELECT 'all' AS subset, * FROM lines
@@ -127,7 +127,7 @@ FROM frame f LEFT JOIN agg a ON f.subset = a.subset AND f.measure = a.measure
 
 DESCRIBE_LINES_SQL = _describe_sql()
 
-RETURN_LEAKAGE_SQL = "WITH " + _STANDARD_VIEW_SQL + """,
+RETURN_LEAKAGE_SQL = "WITH " + STANDARD_VIEW_CTE + """,
 v AS (SELECT quantity, quantity * price AS value FROM standard WHERE price IS NOT NULL AND NOT isnan(price))
 SELECT abs(coalesce(sum(value) FILTER (WHERE quantity <= 0), 0)) AS returned_value,
        abs(coalesce(sum(value) FILTER (WHERE quantity >= 0), 0)) AS gross_sales,

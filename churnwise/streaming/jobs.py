@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from churnwise import schemas
 from churnwise.operators import cleaning as C
 from churnwise.operators.extracts import LateLineStore
+from churnwise.plans.extracts import MERGE_LATE_LINES_SQL
 from churnwise.session import output_path
 from churnwise.sources.tables import late_lines_as_log, read_invoice_lines
 
@@ -205,4 +206,4 @@ SELECT CAST(invoice_date AS DATE) AS day, count(*) AS lines,
 FROM rows GROUP BY 1
 """
 
-from churnwise.plans.extracts import MERGE_LATE_LINES_SQL as STREAM_LATE_LINES_SQL
+STREAM_LATE_LINES_SQL = MERGE_LATE_LINES_SQL
