@@ -208,9 +208,9 @@ def label_churn(customers: DataFrame, clean: DataFrame, snapshot: dt.datetime,
                 window_col: str = "window_days") -> DataFrame:
     """``is_churned`` = 0 when the next sale falls in (snapshot, snapshot + window].
 
-    The reference's per-customer scan of future lines becomes an equi-join
-    with each customer's earliest future sale: a sale inside the window exists
-    exactly when the earliest one is inside it.
+    Instead of scanning each customer's future lines, the label is an
+    equi-join with each customer's earliest future sale: a sale inside the
+    window exists exactly when the earliest one is inside it.
     """
     s = ntz_literal(snapshot)
     limit = s + F.make_dt_interval(days=F.col(window_col))
