@@ -80,6 +80,41 @@ SELECT CAST(step_no AS INTEGER) AS step_no, step, CAST(rows_after AS BIGINT) AS
 FROM counts
 """
 
+REJECTED_LINES_SQL = r"""
+WITH typed AS (
+  SELECT invoice, regexp_replace(stock_code, '^\s+|\s+$', '', 'g') AS stock_code,
+         CASE WHEN description IS NULL OR description IN ('nan', 'NaN') THEN '' ELSE description END
+           AS description,
+         quantity, invoice_date, CASE WHEN isnan(price) THEN NULL ELSE price END AS price,
+         customer_id, country
+  FROM invoice_lines
+), named AS (SELECT * FROM typed WHERE customer_id IS NOT NULL),
+kept AS (
+  SELECT * FROM named WHERE stock_code NOT IN ('POST', 'C2', 'M', 'BANK CHARGES', 'TEST001', 'TEST002',
+                                               'PADS', 'ADJUST', 'D', 'ADJUST2', 'SP1002')
+), groups AS (
+  SELECT invoice, stock_code, description, quantity, invoice_date, price, customer_id, country, count(*) AS n
+  FROM kept GROUP BY ALL
+), fill AS (SELECT stock_code, avg(price) AS fill_price FROM groups WHERE price > 0 GROUP BY stock_code),
+priced AS (
+  SELECT g.invoice, g.stock_code, g.description, g.quantity, g.invoice_date,
+         CASE WHEN g.price IS NULL OR g.price = 0 THEN f.fill_price ELSE g.price END AS price,
+         g.customer_id, g.country
+  FROM groups g LEFT JOIN fill f ON g.stock_code = f.stock_code
+)
+SELECT *, 'anonymous' AS reason FROM typed WHERE customer_id IS NULL
+UNION ALL
+SELECT *, 'admin_code' FROM named WHERE stock_code IN ('POST', 'C2', 'M', 'BANK CHARGES', 'TEST001', 'TEST002',
+                                                       'PADS', 'ADJUST', 'D', 'ADJUST2', 'SP1002')
+UNION ALL
+SELECT invoice, stock_code, description, quantity, invoice_date, price, customer_id, country, 'duplicate'
+FROM groups, range(1, groups.n) AS copies
+UNION ALL
+SELECT *, 'unpriced' FROM priced WHERE NOT coalesce(price > 0, false)
+UNION ALL
+SELECT *, 'extreme' FROM priced WHERE price > 0 AND (abs(price) > 25000 OR abs(quantity) > 50000)
+"""
+
 AUDIT_STEPS = [(0, "raw", None), (1, "drop_anonymous", "anonymous"), (2, "normalize_text", None),
                (3, "drop_admin_codes", "admin_code"), (4, "dedupe", "duplicate"),
                (5, "keep_priced", "unpriced"), (6, "drop_extremes", "extreme")]

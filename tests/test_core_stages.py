@@ -8,6 +8,7 @@ from tests.compare import assert_frames_match, duck
 CASES = [
     ("prepare_transactions", cleaning.prepare_transactions, cleaning.PREPARE_TRANSACTIONS_SQL),
     ("cleaning_audit", cleaning.cleaning_audit, cleaning.CLEANING_AUDIT_SQL),
+    ("rejected_lines", cleaning.rejected_lines, cleaning.REJECTED_LINES_SQL),
     ("snapshot_boundary", customers.snapshot_boundary, customers.SNAPSHOT_BOUNDARY_SQL),
     ("modal_country", customers.modal_country, customers.MODAL_COUNTRY_SQL),
     ("customer_features", customers.customer_features, customers.CUSTOMER_FEATURES_SQL),
