@@ -40,11 +40,25 @@ def _use_rocksdb_state(spark: SparkSession) -> None:
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, schema, max_files: int | None = None) -> DataFrame:
-    """A table of the data folder as a file stream (new files are picked up as they land)."""
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
+    """A table of the data folder as a file stream.
+
+    The table is either a folder ``<name>.parquet`` whose new files are picked
+    up as they land, or a single file of that name in ``data_dir``.
+    """
+    reader = spark.readStream.schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(data_dir)
+    folder = f"{data_dir.rstrip('/')}/{name}.parquet"
+    if _is_folder(spark, folder):
+        return reader.parquet(folder)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(data_dir)
+
+
+def _is_folder(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(p) and fs.getFileStatus(p).isDirectory()
 
 
 def run_until_caught_up(query) -> None:
