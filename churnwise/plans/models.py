@@ -386,3 +386,10 @@ def score_active_customers(spark: SparkSession, data_dir: str, family: str | Non
     scored = score(run.model(family), feats.withColumn(M.LABEL, F.lit(0)))
     out = scored.select(M.ID, "recency", "probability", F.col("prediction").cast("int"))
     return write_and_reload(out, output_path(spark, data_dir, "active_scores"))
+
+
+def churn_lift_by_decile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per family and hold-out risk decile: customers, churners, churn rate, lift
+    over the overall rate and cumulative share of churners captured."""
+    scores = score_customers(spark, data_dir)
+    return E.lift_by_decile(scores, "model_family", "probability", M.LABEL)

@@ -230,3 +230,19 @@ def test_expand_copies_restores_counts(spark):
     df = spark.createDataFrame([("a", 1), ("b", 25_003), ("c", 3)], "k string, copies long")
     out = {r["k"]: r["count"] for r in expand_copies(df, chunk=1000).groupBy("k").count().collect()}
     assert out == {"a": 1, "b": 25_003, "c": 3}
+
+
+def test_lift_by_decile_properties(spark):
+    rng = np.random.default_rng(9)
+    p = rng.random(2000)
+    rows = [("a" if i % 2 else "b", float(x), int(rng.random() < x)) for i, x in enumerate(p)]
+    df = spark.createDataFrame(rows, "family string, probability double, label int")
+    out = E.lift_by_decile(df, "family", "probability", "label").toPandas()
+    for fam, g in out.groupby("family"):
+        g = g.sort_values("decile")
+        assert list(g["decile"]) == list(range(1, 11))
+        assert g["customers"].sum() == 1000 and all(abs(g["customers"] - 100) <= 2)
+        assert g["cumulative_capture"].iloc[-1] == pytest.approx(1.0)
+        assert (np.diff(g["cumulative_capture"]) >= 0).all()
+        assert (g["lift"] * g["customers"]).sum() / 1000 == pytest.approx(1.0)
+        assert g["churn_rate"].iloc[0] > g["churn_rate"].iloc[-1]
