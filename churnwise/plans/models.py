@@ -31,7 +31,14 @@ from churnwise.sources.tables import read_cadence_policy
 SEED = 42
 TEST_FRACTION = 0.25
 FOLDS = 5
-FIT_PARALLELISM = 8
+
+
+def fit_parallelism(spark: SparkSession) -> int:
+    """Concurrent model fits: ``spark.churnwise.fitParallelism``, else twice the
+    default parallelism (small fits spend much of their time in scheduling)."""
+    value = spark.conf.get("spark.churnwise.fitParallelism", None)
+    return int(value) if value else max(8, 2 * spark.sparkContext.defaultParallelism)
+
 
 
 def auc_evaluator() -> BinaryClassificationEvaluator:
@@ -147,7 +154,7 @@ class TrainingRun:
                 out.append(((f, j, k), auc_evaluator().setRawPredictionCol("_margin").evaluate(scored)))
             return out
 
-        with ThreadPoolExecutor(max_workers=FIT_PARALLELISM) as pool:
+        with ThreadPoolExecutor(max_workers=fit_parallelism(self.spark)) as pool:
             aucs = dict(pair for pairs in pool.map(fold_auc, tasks) for pair in pairs)
         with ThreadPoolExecutor(max_workers=len(todo)) as pool:
             list(pool.map(lambda f: self._finish_family(f, specs[f], aucs, train), todo))
