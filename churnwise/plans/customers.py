@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from churnwise.functions.columns import ntz_literal
 from churnwise.operators import features as FE
-from churnwise.plans.cleaning import PREPARE_TRANSACTIONS_SQL, prepare_transactions
+from churnwise.plans.cleaning import PREPARE_TRANSACTIONS_SQL, prepared
 from churnwise.session import output_path
 from churnwise.sources.sinks import record_metrics, write_and_reload
 from churnwise.sources.tables import read_cadence_policy
@@ -130,11 +130,6 @@ GROUP BY h.customer_id, r.country
 """
 
 
-def prepared(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored clean table of ``data_dir`` (the cleaning stage runs first)."""
-    return prepare_transactions(spark, data_dir)
-
-
 def customer_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Snapshot features per customer, 269 days before the last clean line."""
     clean = prepared(spark, data_dir)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from churnwise.operators import cleaning as C
 from churnwise.operators import segmentation as G
 from churnwise.operators import stats as S
-from churnwise.plans.cleaning import PREPARE_TRANSACTIONS_SQL, prepare_transactions, run_cleaning
+from churnwise.plans.cleaning import PREPARE_TRANSACTIONS_SQL, prepared, run_cleaning
 from churnwise.schemas import CLEAN_LINE_COLUMNS
 from churnwise.session import output_path
 from churnwise.sources.sinks import record_metrics, write_and_reload, write_table
@@ -117,7 +117,7 @@ def segmentation_input(spark: SparkSession, data_dir: str) -> DataFrame:
     scaler statistics, fits), so it starts from the stored clean table rather
     than re-cleaning the raw log for each of them.
     """
-    clean = prepare_transactions(spark, data_dir).drop("cluster")
+    clean = prepared(spark, data_dir).drop("cluster")
     return C.drop_net_returned_pairs(clean)
 
 

@@ -106,3 +106,19 @@ def test_customer_matrix_has_no_nulls(spark, sf0001):
     nulls = cm.select([F.count_if(F.col(c).isNull()).alias(c) for c in cm.columns]).first()
     assert all(v == 0 for v in nulls)
     assert duck(sf0001) is not None
+
+
+def test_stored_clean_table_is_reused_only_while_input_is_unchanged(spark, sf0001, tmp_path):
+    from churnwise.plans import cleaning
+    from churnwise.sources.tables import read_segment_lookup
+    data = str(tmp_path / "data")
+    log = read_invoice_lines(spark, sf0001)
+    log.write.parquet(f"{data}/invoice_lines.parquet")
+    read_segment_lookup(spark, sf0001).write.parquet(f"{data}/segment_lookup.parquet")
+    first = cleaning.prepared(spark, data).count()
+    assert cleaning.clean_table_is_current(spark, data)
+    assert cleaning.prepared(spark, data).count() == first
+    log.filter(F.col("quantity") > 0).write.mode("overwrite").parquet(f"{data}/invoice_lines.parquet")
+    assert not cleaning.clean_table_is_current(spark, data)
+    after = cleaning.prepared(spark, data)
+    assert after.count() < first and after.filter(F.col("quantity") <= 0).count() == 0
