@@ -34,10 +34,11 @@ FOLDS = 5
 
 
 def fit_parallelism(spark: SparkSession) -> int:
-    """Concurrent model fits: ``spark.churnwise.fitParallelism``, else twice the
-    default parallelism (small fits spend much of their time in scheduling)."""
+    """Concurrent model fits: ``spark.churnwise.fitParallelism``, else the default
+    parallelism, between 4 and 32 (more concurrent fits than cores did not help on
+    small matrices, where fits are bound by job scheduling)."""
     value = spark.conf.get("spark.churnwise.fitParallelism", None)
-    return int(value) if value else max(8, 2 * spark.sparkContext.defaultParallelism)
+    return int(value) if value else min(32, max(4, spark.sparkContext.defaultParallelism))
 
 
 
