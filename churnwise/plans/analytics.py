@@ -331,3 +331,29 @@ SELECT CAST(j AS INTEGER) AS j, any_value(s) AS snapshot, count(*) AS customers,
        avg(spend) AS mean_lifetime_spend
 FROM lab GROUP BY j
 """
+
+
+RFM_MEASURES = {"recency": -1, "frequency": 1, "lifetime_spend": 1}  # direction in which a score rises
+
+
+def customer_rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recency, frequency and monetary quintile scores (1-5, 5 best) per customer.
+
+    Quintile edges are approximate quantiles over all customers (four numbers
+    per measure); a customer's score counts the edges it beats, so tied
+    values share a score and no global ranking is needed.  Recent buyers score
+    high on recency.
+    """
+    m = matrix(spark, data_dir)
+    edges = m.agg(*[F.percentile_approx(F.col(c).cast("double"), [0.2, 0.4, 0.6, 0.8], S.APPROX_ACCURACY).alias(c)
+                    for c in RFM_MEASURES]).first()
+    scores = {}
+    for c, sign in RFM_MEASURES.items():
+        x = F.col(c).cast("double")
+        above = sum(F.when(x > F.lit(float(e)), 1).otherwise(0) for e in edges[c])
+        scores[f"{c[0]}_score" if c != "lifetime_spend" else "m_score"] = (
+            (above + 1) if sign > 0 else (5 - above)).cast("int")
+    out = m.select("customer_id", "recency", "frequency", "lifetime_spend", *[v.alias(k) for k, v in scores.items()])
+    return out.withColumn("rfm_cell", F.concat(F.col("r_score").cast("string"), F.col("f_score").cast("string"),
+                                               F.col("m_score").cast("string"))) \
+              .withColumn("rfm_total", F.col("r_score") + F.col("f_score") + F.col("m_score"))

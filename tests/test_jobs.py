@@ -122,3 +122,16 @@ def test_stored_clean_table_is_reused_only_while_input_is_unchanged(spark, sf000
     assert not cleaning.clean_table_is_current(spark, data)
     after = cleaning.prepared(spark, data)
     assert after.count() < first and after.filter(F.col("quantity") <= 0).count() == 0
+
+
+def test_rfm_scores_are_monotone_quintiles(spark, sf001):
+    from churnwise.plans import analytics
+    out = analytics.customer_rfm_scores(spark, sf001).toPandas()
+    for col in ("r_score", "f_score", "m_score"):
+        assert out[col].between(1, 5).all()
+    for measure, score, sign in (("recency", "r_score", -1), ("frequency", "f_score", 1),
+                                 ("lifetime_spend", "m_score", 1)):
+        ordered = out.sort_values(measure)[score].to_numpy()
+        assert (np.diff(ordered) * sign >= 0).all(), measure
+    assert out["m_score"].value_counts(normalize=True).max() < 0.3
+    assert (out["rfm_total"] == out["r_score"] + out["f_score"] + out["m_score"]).all()
