@@ -10,7 +10,7 @@ from churnwise.operators.expand import expand_copies
 from churnwise.schemas import CLEAN_LINE_COLUMNS, CLEAN_LINES, INVOICE_LINE_COLUMNS
 from churnwise.session import output_path
 from churnwise.sources.paths import files_fingerprint, path_exists
-from churnwise.sources.sinks import record_metrics, write_and_reload
+from churnwise.sources.sinks import record_metrics, write_and_reload, write_table
 from churnwise.sources.tables import read_invoice_lines, read_segment_lookup
 
 # DuckDB reference for the cleaning rules over tables named {source} and {lookup}.
@@ -167,8 +167,7 @@ def prepare_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _write_stamp(spark: SparkSession, out: str, stamp: str) -> None:
-    spark.createDataFrame([(stamp,)], "source string").coalesce(1).write.mode("overwrite") \
-        .parquet(f"{out}/clean_lines_source")
+    write_table(spark.createDataFrame([(stamp,)], "source string").coalesce(1), f"{out}/clean_lines_source")
 
 
 def clean_table_is_current(spark: SparkSession, data_dir: str) -> bool:

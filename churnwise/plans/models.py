@@ -25,7 +25,7 @@ from churnwise.operators.sampling import hash_rank
 from churnwise.plans.customers import customer_matrix, prepared
 from churnwise.session import output_path
 from churnwise.sources.paths import path_exists
-from churnwise.sources.sinks import record_metrics, write_and_reload, write_table
+from churnwise.sources.sinks import record_metrics, save_model, write_and_reload, write_table
 from churnwise.sources.tables import read_cadence_policy
 
 SEED = 42
@@ -169,7 +169,7 @@ class TrainingRun:
             [(family, lab, float(auc), i == best) for i, (lab, auc) in enumerate(zip(labels, means))],
             "model_family string, params string, cv_auc double, is_best boolean"), self._p(family, "cv"))
         model: PipelineModel = pipeline.copy(grid[best]).fit(train)
-        model.write().overwrite().save(self._p(family, "model"))
+        save_model(model, self._p(family, "model"), self.spark)
         test = self._rows("test")
         scored = score(model, test).withColumn("model_family", F.lit(family))
         scored = write_and_reload(scored.select("model_family", M.ID, M.LABEL, "probability", "prediction"),
@@ -257,7 +257,7 @@ def impute_and_scale(spark: SparkSession, data_dir: str) -> DataFrame:
     cm = customer_matrix(spark, data_dir)
     numeric, _ = M.feature_roles(cm)
     model = M.MedianImputeScaler(inputCols=numeric, outputCol="_num").fit(cm)
-    model.write().overwrite().save(output_path(spark, data_dir, "numeric_scaler"))
+    save_model(model, output_path(spark, data_dir, "numeric_scaler"), spark)
     pairs = F.array(*[F.struct(F.lit(c).alias("feature"), x.alias("scaled"))
                       for c, x in zip(numeric, model.scaled_columns())])
     return cm.select(M.ID, F.inline(pairs))
@@ -367,7 +367,7 @@ def save_and_reload_models(spark: SparkSession, data_dir: str) -> DataFrame:
     for family in M.FAMILIES:
         model = run.model(family)
         path = output_path(spark, data_dir, "saved_models", family)
-        model.write().overwrite().save(path)
+        save_model(model, path, spark)
         reloaded = PipelineModel.load(path)
         a = score(model, test).select(M.ID, F.col("probability").alias("p1"), F.col("prediction").alias("c1"))
         b = score(reloaded, test).select(M.ID, F.col("probability").alias("p2"), F.col("prediction").alias("c2"))

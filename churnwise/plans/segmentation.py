@@ -11,7 +11,7 @@ from churnwise.operators import stats as S
 from churnwise.plans.cleaning import PREPARE_TRANSACTIONS_SQL, prepared, run_cleaning
 from churnwise.schemas import CLEAN_LINE_COLUMNS
 from churnwise.session import output_path
-from churnwise.sources.sinks import record_metrics, write_and_reload, write_table
+from churnwise.sources.sinks import record_metrics, save_model, write_and_reload, write_table
 from churnwise.sources.tables import read_invoice_lines, read_segment_lookup
 
 _PROFILE_CTES = f"""
@@ -148,7 +148,7 @@ def fit_segments(spark: SparkSession, seg_input: DataFrame, out_dir: str, ks=G.D
     profiles = G.product_profiles(seg_input)
     points = write_and_reload(_scaled(spark, profiles, out_dir), f"{out_dir}/scaled_products").cache()
     k, model, sil, scores = G.search_k(points, ks)
-    model.write().overwrite().save(f"{out_dir}/segment_model")
+    save_model(model, f"{out_dir}/segment_model", spark)
     labelled = G.assign(model, points)
     db = G.davies_bouldin(labelled.select("stock_code", F.col("z_quantity").alias("x"),
                                           F.col("z_price").alias("y"), "cluster")).first()["davies_bouldin"]

@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 
 from churnwise import schemas
 from churnwise.sources.paths import path_exists
+from churnwise.sources.sinks import write_table
 
 TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss"
 _EMPTY_MARK = "\u0000empty\u0000"
@@ -26,7 +27,7 @@ _OPTIONS = {"header": "true", "quote": '"', "escape": '"', "timestampNTZFormat":
 
 def write_transactions_csv(df: DataFrame, path: str) -> None:
     """Write the clean table as headered CSV files, replacing any earlier folder."""
-    df.write.mode("overwrite").options(**_OPTIONS).csv(path)
+    write_table(df, path, fmt="csv", options=_OPTIONS)
 
 
 def read_transactions_csv(spark: SparkSession, path: str, schema=schemas.CLEAN_LINES) -> DataFrame:

@@ -9,15 +9,52 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 
+OWNED_MARKER = "_churnwise_output"
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
+def claim_for_replacement(spark: SparkSession, path: str) -> None:
+    """Allow replacing ``path`` only if it is absent or was written by this library.
+
+    Every replacing write leaves a marker file in its folder; a folder without
+    it (data the library did not write) is never removed.
+    """
+    fs, p = _fs(spark, path)
+    if fs.exists(p) and not fs.exists(_fs(spark, f"{path}/{OWNED_MARKER}")[1]):
+        raise FileExistsError(f"{path} exists and was not written by churnwise; refusing to replace it")
+
+
+def mark_owned(spark: SparkSession, path: str) -> None:
+    fs, p = _fs(spark, f"{path}/{OWNED_MARKER}")
+    fs.create(p, True).close()
+
+
 def write_table(df: DataFrame, path: str, fmt: str = "parquet",
-                partition_by: list[str] | None = None) -> None:
-    """Write ``df`` to ``path``, replacing any earlier table there."""
+                partition_by: list[str] | None = None, options: dict | None = None) -> None:
+    """Write ``df`` to ``path``, replacing an earlier table this library wrote there."""
+    spark = df.sparkSession
+    claim_for_replacement(spark, path)
     writer = df.write.mode("overwrite").format(fmt)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     if fmt == "csv":
         writer = writer.option("header", True)
+    if options:
+        writer = writer.options(**options)
     writer.save(path)
+    mark_owned(spark, path)
+
+
+def save_model(model, path: str, spark: SparkSession) -> None:
+    """Save a Spark ML model or pipeline, replacing one this library saved there."""
+    claim_for_replacement(spark, path)
+    model.write().overwrite().save(path)
+    mark_owned(spark, path)
 
 
 def write_and_reload(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
@@ -52,4 +89,4 @@ def record_metrics(spark: SparkSession, path: str, job: str, metrics: dict) -> N
     # Each record goes to its own folder: appends from concurrent jobs to one
     # folder would share the committer's temporary directory.
     part = f"{path.rstrip('/')}/record={now.strftime('%Y%m%dT%H%M%S')}-{uuid.uuid4().hex[:12]}"
-    spark.createDataFrame(rows, METRIC_SCHEMA).coalesce(1).write.mode("overwrite").parquet(part)
+    spark.createDataFrame(rows, METRIC_SCHEMA).coalesce(1).write.mode("errorifexists").parquet(part)
