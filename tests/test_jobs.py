@@ -134,3 +134,17 @@ def test_rfm_scores_are_monotone_quintiles(spark, sf001):
         assert (np.diff(ordered) * sign >= 0).all(), measure
     assert out["m_score"].value_counts(normalize=True).max() < 0.3
     assert (out["rfm_total"] == out["r_score"] + out["f_score"] + out["m_score"]).all()
+
+
+def test_churn_job_stops_at_the_first_failing_stage(spark, sf0001, tmp_path):
+    from churnwise import schemas
+    from churnwise.plans.pipeline import StageFailed, run_churn_job
+    from churnwise.session import output_path
+    from churnwise.sources.paths import path_exists
+    from churnwise.sources.tables import read_cadence_policy
+    data = str(tmp_path / "data")
+    spark.createDataFrame([], schemas.INVOICE_LINES).write.parquet(f"{data}/invoice_lines.parquet")
+    read_cadence_policy(spark, sf0001).write.parquet(f"{data}/cadence_policy.parquet")
+    with pytest.raises(StageFailed, match="prepare"):
+        run_churn_job(spark, data)
+    assert not path_exists(spark, output_path(spark, data, "churn_job", "matrix"))
