@@ -92,10 +92,9 @@ def impute_price(tx: DataFrame) -> DataFrame:
     Only the few rows that need a price are joined with the per-code means;
     the priced rows pass through without a shuffle.  The mean table has one
     row per product code; the planner broadcasts it when its size allows.
-    Filters on the de-duplicated rows are pushed below the de-duplication, so
-    the priced rows are de-duplicated once for the output and once for the
-    means: two shuffles keyed by whole rows, which no hot product can skew
-    (sharing one shuffle would need a shuffle keyed by product code).
+    Used on already de-duplicated rows by the audit; the cleaning stage itself
+    (``clean_lines``) arranges its plan so that one de-duplication feeds both
+    the output and the means.
     """
     cols = tx.columns
     fill = price_fill_table(tx)
@@ -139,18 +138,34 @@ def clean_lines(raw: DataFrame, lookup: DataFrame | None = None) -> DataFrame:
     1 drop anonymous, 2-3 normalise text, 4 drop admin codes, 5 de-duplicate,
     6 repair prices, 7 keep priced, 8 line value, 9 drop extremes and, with a
     lookup, 10 attach the product segment.
+
+    Lines with a positive price are de-duplicated once: the same aggregate
+    feeds both the output and the per-code mean prices.  It also carries the
+    extreme-value flag, so dropping extremes filters on an aggregate result
+    and cannot be pushed beneath the shared de-duplication.  Lines without a
+    price are de-duplicated apart (they can never equal a priced line) and
+    take the mean of their code.  Negative prices never survive step 7.
     """
-    tx = typed_lines(raw)
-    tx = drop_anonymous(tx)
-    tx = normalize_text(tx)
-    tx = drop_admin_codes(tx)
-    tx = dedupe_lines(tx)
-    tx = keep_priced(impute_price(tx))
-    tx = with_monetary_value(tx)
-    tx = drop_extremes(tx)
+    cols = list(INVOICE_LINE_COLUMNS)
+    tx = drop_admin_codes(normalize_text(drop_anonymous(typed_lines(raw))))
+    # (a null code never passes the admin-code test; saying so here matches the
+    # filter the planner infers for the mean branch's join, keeping both equal)
+    priced = (tx.filter((F.col("price") > 0) & F.col("stock_code").isNotNull())
+                .groupBy(*cols).agg(F.max(is_extreme()).alias("_extreme")))
+    # Referencing the flag keeps it in this copy of the aggregate, so both
+    # branches read the very same de-duplication (one exchange, reused).
+    fill = priced.groupBy("stock_code").agg(
+        F.avg(F.when(F.col("_extreme").isNotNull(), F.col("price"))).alias("fill_price"))
+    repaired = (dedupe_lines(tx.filter(needs_price()))
+                  .join(fill, "stock_code")
+                  .withColumn("price", F.col("fill_price"))
+                  .filter(~is_extreme())
+                  .select(*cols))
+    kept = priced.filter(~F.col("_extreme")).select(*cols).unionByName(repaired)
+    out = with_monetary_value(kept)
     if lookup is not None:
-        tx = attach_cluster(tx, lookup)
-    return tx
+        out = attach_cluster(out, lookup).select(*cols, "monetary_value", "cluster")
+    return out
 
 
 def net_returned_pairs(tx: DataFrame) -> DataFrame:
