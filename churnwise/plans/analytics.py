@@ -207,7 +207,8 @@ def feature_density(spark: SparkSession, data_dir: str) -> DataFrame:
         "measure", "is_churned", "point_no", "x", "density", "bandwidth")
 
 
-def _fence_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
+def fence_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Long (side, measure, x, quantile) rows the fences are taken over."""
     std = standard_view(read_invoice_lines(spark, data_dir))
     q = F.col("quantity")
     value = q * F.col("price")
@@ -224,7 +225,7 @@ def _fence_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _fences(spark: SparkSession, data_dir: str, approximate: bool) -> DataFrame:
-    inputs = _fence_inputs(spark, data_dir).filter(F.col("x").isNotNull())
+    inputs = fence_inputs(spark, data_dir).filter(F.col("x").isNotNull())
     frame = spark.createDataFrame([("sales", "quantity", FENCE_QUANTILE), ("sales", "value", FENCE_QUANTILE),
                                    ("returns", "quantity", FENCE_QUANTILE), ("returns", "value", FENCE_QUANTILE),
                                    ("customers", "aov", AOV_QUANTILE)], "side string, measure string, quantile double")

@@ -148,3 +148,16 @@ def test_churn_job_stops_at_the_first_failing_stage(spark, sf0001, tmp_path):
     with pytest.raises(StageFailed, match="prepare"):
         run_churn_job(spark, data)
     assert not path_exists(spark, output_path(spark, data, "churn_job", "matrix"))
+
+
+def test_approximate_fences_stay_within_rank_error(spark, sf0001):
+    from churnwise.plans import analytics
+    inputs = analytics.fence_inputs(spark, sf0001).filter(F.col("x").isNotNull()).toPandas()
+    approx = {(r["side"], r["measure"]): r["fence"] for r in analytics.approx_quantile_fences(spark, sf0001).collect()}
+    for (side, measure), g in inputs.groupby(["side", "measure"]):
+        values = np.sort(g["x"].to_numpy())
+        n, q = len(values), g["quantile"].iloc[0]
+        v = approx[(side, measure)]
+        assert v in set(values)
+        lo, hi = np.searchsorted(values, v, "left"), np.searchsorted(values, v, "right")
+        assert lo - 0.001 * n - 1 <= q * n <= hi + 0.001 * n + 1, (side, measure)
