@@ -62,22 +62,27 @@ def suspected_windows(docs: DataFrame, size: int = WINDOW) -> DataFrame:
 
 
 def _later_in_order(batches):
-    """Of sorted rows, those whose window a smaller id holds; ``open`` rows of the first
-    window of a partition, whose earlier part may lie in the partition before."""
-    opened, last = None, None
+    """Of sorted rows, those whose window a smaller id holds.
+
+    A partition's first window may have begun in the partition before.  Its rows with
+    the least id seen here are ``open``; so is one row without a word that tells the
+    least id of the partition's last window.
+    """
+    names, opened, last = ["key_a", "key_b", "id", "word", "open"], None, None
     for batch in batches:
         a, b, ids, word = (c.to_numpy() for c in batch.columns)
         if not len(a):
             continue
-        opened = opened or (a[0], b[0])
+        opened = opened or (a[0], b[0], ids[0])
         new = np.r_[last is None or last[:2] != (a[0], b[0]), (a[1:] != a[:-1]) | (b[1:] != b[:-1])]
-        firsts = np.flatnonzero(new)
-        first = np.r_[last[2] if last else ids[0], ids[firsts]][np.cumsum(new)]
-        is_open = (a == opened[0]) & (b == opened[1])
+        first = np.r_[last[2] if last else ids[0], ids[np.flatnonzero(new)]][np.cumsum(new)]
+        is_open = (a == opened[0]) & (b == opened[1]) & (ids == opened[2])
         out = is_open | (ids > first)
         last = (a[-1], b[-1], first[-1])
-        yield pa.RecordBatch.from_arrays([pa.array(x[out]) for x in (a, b, ids, word, is_open)],
-                                         ["key_a", "key_b", "id", "word", "open"])
+        yield pa.RecordBatch.from_arrays([pa.array(x[out]) for x in (a, b, ids, word, is_open)], names)
+    if last:
+        types = (pa.int64(), pa.int32(), pa.int64(), pa.int32(), pa.bool_())
+        yield pa.RecordBatch.from_arrays([pa.array([x], t) for x, t in zip((*last, None, True), types)], names)
 
 
 def covered_windows(docs: DataFrame, size: int = WINDOW) -> DataFrame:
@@ -88,7 +93,7 @@ def covered_windows(docs: DataFrame, size: int = WINDOW) -> DataFrame:
                    "later-windows")
     undecided = later.where("open")
     firsts = stored(undecided.groupBy(*keys).agg(F.min("id").alias("first")), "boundary-windows")
-    settled = undecided.join(firsts, keys).where("id > first")
+    settled = undecided.join(firsts, keys).where("word is not null and id > first")
     return later.where("not open").select("id", "word").unionByName(settled.select("id", "word"))
 
 

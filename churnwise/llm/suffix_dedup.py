@@ -18,6 +18,8 @@ array is therefore sparse:
 from __future__ import annotations
 
 import hashlib
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -155,76 +157,104 @@ def _bucket(rows: list[tuple[bytes, bytes, bytes, int]], length: int):
             runs.setdefault(int(kind[a]), []).append((int(offset[a]), int(offset[b - 1]) + length))
     for (_, _, key, start), k in zip(rows, kind_of):
         for a, b in runs.get(k, ()):
-            yield key, start + a, start + b, None
+            yield key, start + a, start + b, None, None, None
 
 
-STRETCH = "text_key binary, start int, stop int, whole binary"
+STRETCH = "text_key binary, start int, stop int, whole binary, ahead int, n int"
+CROWD = 50_000
 
 
 def _stretches(rows) -> pa.RecordBatch:
-    columns = list(zip(*rows)) or [()] * 4
-    return pa.RecordBatch.from_arrays(
-        [pa.array(c, t) for c, t in zip(columns, (pa.binary(), pa.int32(), pa.int32(), pa.binary()))],
-        ["text_key", "start", "stop", "whole"])
+    types = (pa.binary(), pa.int32(), pa.int32(), pa.binary(), pa.int32(), pa.int32())
+    columns = list(zip(*rows)) or [()] * len(types)
+    return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)],
+                                      ["text_key", "start", "stop", "whole", "ahead", "n"])
 
 
-def sort_buckets(suffixes: DataFrame, length: int = LENGTH) -> DataFrame:
-    """Repeated stretches found inside the buckets of a range-partitioned suffix array.
+def _at_edge(rows: list[tuple[bytes, bytes, bytes, int]]):
+    """Rows of an anchor that neighbouring buckets may share.
 
-    Suffixes of a bucket's first and last anchor come back undecided, with their
-    bytes in ``whole``: the neighbouring buckets may hold more of the same.
+    Suffixes that are equal here are settled: all their strings are repeated.  Each
+    different one is passed on once, for comparison with those of other buckets.
     """
-    def undecided(rows):
-        return ((key, start, start + len(before) + len(suffix), before + suffix) for suffix, before, key, start in rows)
+    for (suffix, before), same in groupby(rows, key=itemgetter(0, 1)):
+        same = list(same)
+        whole = before + suffix
+        if len(same) > 1:
+            yield from ((key, start, start + len(whole), None, None, None) for _, _, key, start in same)
+            yield None, None, None, whole, len(before), 2
+        else:
+            yield same[0][2], same[0][3], None, whole, len(before), 1
+
+
+def _walk(batches, length: int, edges: bool):
+    """Compare sorted suffixes anchor by anchor; with ``edges``, pass on the first and last anchor."""
+    first, held = edges, []
+    for batch in batches:
+        for row in zip(*(c.to_pylist() for c in batch.columns)):
+            if held and held[-1][0][:GRAM] != row[0][:GRAM] and (first or len(held) >= BUFFER_ROWS):
+                yield _stretches(_at_edge(held) if first else _bucket(held, length))
+                first, held = False, []
+            elif first and len(held) >= BUFFER_ROWS:
+                yield _stretches(_at_edge(held))
+                held = []
+            held.append(row)
+    tail = len(held)
+    while edges and not first and tail and held[tail - 1][0][:GRAM] == held[-1][0][:GRAM]:
+        tail -= 1
+    if not first and tail:
+        yield _stretches(_bucket(held[:tail], length))
+    if edges:
+        yield _stretches(_at_edge(held if first else held[tail:]))
 
-    def compare(batches):
-        edge, held = None, []
-        for batch in batches:
-            for row in zip(*(c.to_pylist() for c in batch.columns)):
-                if edge is None:
-                    edge = row[0][:GRAM]
-                if edge and row[0][:GRAM] != edge:
-                    yield _stretches(undecided(held))
-                    edge, held = b"", []
-                if len(held) >= BUFFER_ROWS:
-                    if edge:
-                        yield _stretches(undecided(held))
-                        held = []
-                    elif held[-1][0][:GRAM] != row[0][:GRAM]:
-                        yield _stretches(_bucket(held, length))
-                        held = []
-                held.append(row)
-        if held:
-            tail = len(held)
-            while not edge and tail and held[tail - 1][0][:GRAM] == held[-1][0][:GRAM]:
-                tail -= 1
-            if not edge and tail:
-                yield _stretches(_bucket(held[:tail], length))
-            yield _stretches(undecided(held if edge else held[tail:]))
 
+def sort_buckets(suffixes: DataFrame, length: int = LENGTH) -> DataFrame:
+    """Repeated stretches found inside the buckets of a range-partitioned suffix array.
+
+    Suffixes of a bucket's first and last anchor that stand alone there come back with
+    their bytes in ``whole``: the neighbouring buckets may hold more of the same.
+    """
     order = ["suffix", "before", "text_key", "start"]
-    return suffixes.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(compare, STRETCH)
+    return (suffixes.repartitionByRange(*order).sortWithinPartitions(*order)
+            .mapInArrow(lambda batches: _walk(batches, length, edges=True), STRETCH))
 
 
-def compare_across_boundaries(undecided: DataFrame, length: int = LENGTH) -> DataFrame:
-    """Settle the stretches at bucket edges by grouping their strings over all buckets."""
-    kinds = stored(undecided.groupBy("whole").agg(F.count(F.lit(1)).alias("n")), "edge-suffixes")
+def compare_across_boundaries(edges: DataFrame, length: int = LENGTH) -> DataFrame:
+    """Settle the suffixes at bucket edges: text_key, start, stop.
+
+    Only different suffixes are left, so an anchor's can meet in one task again.  An
+    anchor with more than CROWD of them is compared string by string in a grouping
+    that spreads over all tasks.
+    """
+    kinds = stored(edges.groupBy("whole", "ahead").agg(F.sum("n").alias("n"))
+                   .withColumn("of", F.unhex(F.md5("whole")))
+                   .withColumn("anchor", F.substring("whole", F.col("ahead") + 1, F.lit(GRAM))), "edge-suffixes")
+    crowded = stored(kinds.groupBy("anchor").count().where(F.col("count") > CROWD).select("anchor"), "crowded-anchors")
+    rows = (kinds.join(crowded, "anchor", "left_anti").repartition("anchor")
+            .select(F.substring("whole", F.col("ahead") + 1, F.length("whole")).alias("suffix"),
+                    F.substring("whole", F.lit(1), F.col("ahead")).alias("before"), "of",
+                    F.explode(F.array_repeat(F.lit(0), F.least("n", F.lit(2)).cast("int"))).alias("start"))
+            .sortWithinPartitions("suffix", "before"))
+    near = rows.mapInArrow(lambda batches: _walk(batches, length, edges=False), STRETCH)
 
     def strings(batches):
         for batch in batches:
-            for whole, n in zip(*(c.to_pylist() for c in batch.columns)):
+            for whole, of, n in zip(*(c.to_pylist() for c in batch.columns)):
                 count = len(whole) - length + 1
                 digests = [hashlib.blake2b(whole[k:k + length], digest_size=16).digest() for k in range(count)]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([hashlib.md5(whole).digest()] * count, pa.binary()), pa.array(range(count), pa.int32()),
+                    [pa.array([of] * count, pa.binary()), pa.array(range(count), pa.int32()),
                      pa.array(digests, pa.binary()), pa.array([n] * count, pa.int64())], ["of", "at", "string", "n"])
 
-    each = kinds.mapInArrow(strings, "of binary, at int, string binary, n long")
-    repeated = stored(each.groupBy("string").agg(F.sum("n").alias("n")).where("n > 1").select("string"), "edge-strings")
-    found = stored(each.join(repeated, "string", "left_semi").groupBy("of").agg(F.collect_list("at").alias("at")), "edge-repeats")
-    return (undecided.withColumn("of", F.unhex(F.md5("whole"))).join(found, "of")
-            .select("text_key", "start", F.explode("at").alias("at"))
-            .select("text_key", (F.col("start") + F.col("at")).alias("start"), (F.col("start") + F.col("at") + length).alias("stop")))
+    each = (kinds.join(crowded, "anchor", "left_semi").select("whole", "of", "n")
+            .mapInArrow(strings, "of binary, at int, string binary, n long"))
+    repeated = each.groupBy("string").agg(F.sum("n").alias("n")).where("n > 1").select("string")
+    far = each.join(repeated, "string", "left_semi").select("of", F.col("at").alias("start"), (F.col("at") + length).alias("stop"))
+    found = stored(near.where("whole is null").select(F.col("text_key").alias("of"), "start", "stop").unionByName(far)
+                   .groupBy("of").agg(F.collect_set(F.struct("start", "stop")).alias("found")), "edge-repeats")
+    return (edges.where("text_key is not null").select("text_key", F.col("start").alias("begin"), F.unhex(F.md5("whole")).alias("of"))
+            .join(found, "of").select("text_key", "begin", F.explode("found").alias("s"))
+            .select("text_key", (F.col("begin") + F.col("s.start")).alias("start"), (F.col("begin") + F.col("s.stop")).alias("stop")))
 
 
 def repeated_stretches(texts: DataFrame, length: int = LENGTH) -> DataFrame:

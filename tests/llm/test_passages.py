@@ -43,8 +43,19 @@ def cut_words(rows, size):
     return out
 
 
-@pytest.mark.parametrize("seed", [1, 2])
-def test_words_of_earlier_passages_go(spark, seed):
+@pytest.fixture
+def shuffle_partitions(spark, partitions):
+    """Many small partitions put the same passage on both sides of boundaries."""
+    before = {k: spark.conf.get(k) for k in ("spark.sql.shuffle.partitions", "spark.sql.adaptive.coalescePartitions.enabled")}
+    spark.conf.set("spark.sql.shuffle.partitions", partitions)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    yield partitions
+    for k, v in before.items():
+        spark.conf.set(k, v)
+
+
+@pytest.mark.parametrize("seed, partitions", [(1, 1), (2, 60)])
+def test_words_of_earlier_passages_go(spark, seed, shuffle_partitions):
     rows = [(i, t) for i, t in enumerate(made_up_texts(seed, 150))] + [(None, "w1 w2 w3 " * 9), (3, "one")]
     random.Random(seed).shuffle(rows)
     df = spark.createDataFrame([(i, t, "x", 1) for i, t in rows], "doc_id long, text string, words string, word int").repartition(5)
@@ -77,16 +88,12 @@ def cut_bytes(rows, size):
     return out
 
 
-@pytest.mark.parametrize("seed, partitions", [(3, 1), (4, 8), (5, 40)])
-def test_repeated_strings_go(spark, seed, partitions):
+@pytest.mark.parametrize("seed, partitions, crowd", [(3, 1, 50_000), (4, 60, 50_000), (5, 60, 1)])
+def test_repeated_strings_go(spark, monkeypatch, seed, shuffle_partitions, crowd):
+    monkeypatch.setattr(suffix_dedup, "CROWD", crowd)
     rows = [(i, t) for i, t in enumerate(made_up_texts(seed, 120))] + [(None, "w1 w2 w3 " * 30), (3, "one"), (7, "a" * 900)]
     df = spark.createDataFrame([(i, t, "x", 1) for i, t in rows], "doc_id long, text string, suffix string, start int").repartition(5)
-    before = spark.conf.get("spark.sql.shuffle.partitions")
-    spark.conf.set("spark.sql.shuffle.partitions", partitions)
-    try:
-        got = suffix_dedup.remove_repeated_strings(df).collect()
-    finally:
-        spark.conf.set("spark.sql.shuffle.partitions", before)
+    got = suffix_dedup.remove_repeated_strings(df).collect()
     order = lambda r: (r[0] is None, r[0] or 0, r[4])
     assert sorted(((*r[:5], bytes(r[5])) for r in got), key=order) == sorted(cut_bytes(rows, 200), key=order)
 
