@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from churnwise.llm.arrays import ODD_A, ODD_C, mix, text_chunks, window_hashes, word_hashes, word_spans
 from churnwise.llm.components import components
+from churnwise.llm.sketch import MaybeRepeated, bits_for, repeated_filter
 from churnwise.llm.tables import read_documents, stored
 
 SHINGLE, BANDS, ROWS = 5, 30, 5
@@ -82,17 +83,37 @@ def _bands(texts: DataFrame, size: int, bands: int, rows: int) -> DataFrame:
     return texts.mapInArrow(run, "text_key binary, bands array<long>").select("text_key", F.explode("bands").alias("band"))
 
 
-def _shingle_sets(texts: DataFrame, size: int) -> DataFrame:
-    """Distinct shingles of every text, as 32-bit hashes: text_key, shingles."""
+def _key_hashes(keys: pa.Array) -> np.ndarray:
+    """The first half of each 16-byte text key."""
+    return np.frombuffer(b"".join(keys.to_pylist()), np.uint64)[::2]
+
+
+def _shingle_sets(texts: DataFrame, pairs: DataFrame, size: int) -> DataFrame:
+    """Distinct shingles of the texts in ``pairs``, as 32-bit hashes: text_key, shingles.
+
+    A bit map of fixed size tells each task which texts are wanted, so the others are not
+    shuffled; it may let a few more pass.
+    """
+    def twice(batches):
+        for batch in batches:
+            for column in batch.columns:
+                yield np.repeat(_key_hashes(column), 2)
+
+    wanted_keys = repeated_filter(pairs.select("a", "b"), twice, bits_for(2 * pairs.count()), depth=1)
+
     def run(batches):
+        wanted = None
         for batch in batches:
+            wanted = wanted or MaybeRepeated(wanted_keys.value)
+            batch = batch.filter(pa.array(wanted(_key_hashes(batch.column("text_key")))))
             for row, data, bounds in text_chunks(batch.column("text")):
                 text, shingle, _ = shingles(data, bounds, size)
                 ends = np.searchsorted(text, np.arange(len(bounds)))
                 lists = pa.ListArray.from_arrays(ends.astype(np.int32), pa.array((shingle >> np.uint64(32)).astype(np.uint32).view(np.int32)))
                 yield pa.RecordBatch.from_arrays([batch.column("text_key").slice(row, len(bounds) - 1), lists], ["text_key", "shingles"])
 
-    return texts.mapInArrow(run, "text_key binary, shingles array<int>")
+    return (texts.select("text_key", "text").mapInArrow(run, "text_key binary, shingles array<int>")
+            .groupBy("text_key").agg(F.first("shingles").alias("shingles")))
 
 
 def similar_texts(texts: DataFrame, threshold: float = 0.8, size: int = SHINGLE, bands: int = BANDS, rows: int = ROWS) -> DataFrame:
@@ -106,9 +127,7 @@ def similar_texts(texts: DataFrame, threshold: float = 0.8, size: int = SHINGLE,
     pairs = (banded.join(shared, "band").select("text_key", F.explode(F.array("first", "last")).alias("other"))
              .where("text_key != other").select(F.greatest("text_key", "other").alias("a"), F.least("text_key", "other").alias("b")))
     pairs = stored(pairs.distinct(), "candidates")
-    members = pairs.select(F.explode(F.array("a", "b")).alias("text_key")).distinct()
-    once = texts.groupBy("text_key").agg(F.first("text").alias("text")).join(members, "text_key", "left_semi")
-    sets = stored(_shingle_sets(once, size), "shingle-sets")
+    sets = stored(_shingle_sets(texts, pairs, size), "shingle-sets")
     side = lambda name: sets.select(F.col("text_key").alias(name), F.col("shingles").alias(f"of_{name}"))
     both = F.size(F.array_intersect("of_a", "of_b"))
     return (pairs.join(side("a"), "a").join(side("b"), "b")
