@@ -9,6 +9,7 @@ match of a million bytes costs O(n log n).
 from __future__ import annotations
 
 import base64
+import hashlib
 import os
 import re
 
@@ -18,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnwise.llm.tables import read_documents
+from churnwise.llm.workers import keep_in_worker
 
 # Unicode white space, spelled out because regular expression libraries differ on \s.
 SPACE = "\t-\r \x85\xa0  -     　"
@@ -25,7 +27,7 @@ PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+"
            rf"| ?[^{SPACE}\p{{L}}\p{{N}}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
 SPACE_RUN = re.compile(f"[{SPACE}] | [{SPACE}]")
 NONE = 1 << 62
-CACHED = 400_000
+CACHED = 250_000
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -80,18 +82,29 @@ def merge_bytes(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
     return ids
 
 
-class _Encoded(dict):
-    """Ids of text parts as bytes, each part encoded once."""
+class Encoded(dict):
+    """Ids of text parts as bytes; each part is split, and each match merged, once."""
 
     def __init__(self, ranks: dict[bytes, int]):
         import regex
 
         self.ranks, self.split = ranks, regex.compile(PATTERN).findall
+        self.matches: dict[str, bytes] = {}
+
+    def _match(self, match: str) -> bytes:
+        ids = self.matches.get(match)
+        if ids is None:
+            if len(self.matches) >= CACHED:
+                self.matches.clear()
+            ids = np.array(merge_bytes(match.encode(), self.ranks), "<i4").tobytes()
+            if len(match) < 100:
+                self.matches[match] = ids
+        return ids
 
     def __missing__(self, part: str) -> bytes:
         if len(self) >= CACHED:
             self.clear()
-        ids = np.array([i for m in self.split(part) for i in merge_bytes(m.encode(), self.ranks)], "<i4").tobytes()
+        ids = b"".join(map(self._match, self.split(part)))
         if len(part) < 100:
             self[part] = ids
         return ids
@@ -99,7 +112,7 @@ class _Encoded(dict):
     def text(self, text: str) -> bytes:
         """A match begins at every single space between other characters, so there the text can be cut."""
         if SPACE_RUN.search(text):
-            return b"".join(map(self.__getitem__, self.split(text)))
+            return b"".join(map(self._match, self.split(text)))
         first, *rest = text.split(" ")
         return self[first] + b"".join([self[" " + part] for part in rest])
 
@@ -110,11 +123,13 @@ def encode(documents: DataFrame, ranks_path: str, text: str = "text", ids: str =
     No special tokens are added or recognised.  Null and empty texts have no tokens.
     Rows, ids and other columns pass through unchanged, repeated ones too.
     """
-    ranks = documents.sparkSession.sparkContext.broadcast(read_ranks(ranks_path))
+    table = read_ranks(ranks_path)
+    version = hashlib.sha256(repr(sorted(table.items())).encode()).hexdigest()
+    ranks = documents.sparkSession.sparkContext.broadcast(table)
     others = [c for c in documents.columns if c not in (text, ids)]
 
     def run(batches):
-        encoded = _Encoded(ranks.value)
+        encoded = keep_in_worker("byte pairs", version, lambda: Encoded(ranks.value))
         for whole in batches:
             for k in range(0, len(whole), 500):
                 batch = whole.slice(k, 500)

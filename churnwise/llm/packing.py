@@ -11,6 +11,7 @@ no text or token moves between machines.
 
 from __future__ import annotations
 
+import hashlib
 import os
 from collections import Counter, defaultdict
 
@@ -21,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnwise.llm.tables import read_documents
+from churnwise.llm.workers import keep_in_worker
 
 CAPACITY, END_OF_TEXT = 4096, 2
 POOL = 8_000
@@ -31,18 +33,40 @@ class WordTokens(dict):
     """Token ids of words as little-endian bytes, looked up once per distinct word."""
 
     def __init__(self, tokenizer_json: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core
         from tokenizers import Tokenizer
 
-        self.encode_batch = Tokenizer.from_str(tokenizer_json).encode_batch_fast
+        self.encode_batch = Tokenizer.from_str(tokenizer_json).encode_batch
+        self.lower_case = len(set(self._encode(["Aa", "aa"]))) == 1
+
+    def _encode(self, words: list[str]) -> list[bytes]:
+        """Ids of each word; hundreds go in one call, and token offsets tell them apart."""
+        out = []
+        groups = [words[k:k + 500] for k in range(0, len(words), 500)]
+        for group, found in zip(groups, self.encode_batch([" ".join(g) for g in groups], add_special_tokens=False)):
+            starts = np.cumsum([0, *(len(w) + 1 for w in group)])
+            first = np.array([a for a, _ in found.offsets], np.int64)
+            ends = 4 * np.searchsorted(first, starts)
+            ids = np.array(found.ids, "<u4").tobytes()
+            out += [ids[a:b] for a, b in zip(ends[:-1].tolist(), ends[1:].tolist())]
+        return out
 
     def add(self, words: set[str]) -> None:
+        """Make sure that every one of ``words`` has its ids."""
         if len(self) > CACHED_WORDS:
             self.clear()
         new = [w for w in words if w not in self]
-        for k in range(0, len(new), 10_000):
-            part = new[k:k + 10_000]
-            for word, found in zip(part, self.encode_batch(part, add_special_tokens=False)):
-                self[word] = np.array(found.ids, "<u4").tobytes()
+        stems = {w: self._stem(w) for w in new}
+        missing = [s for s in {s for s in stems.values()} if s not in self]
+        for k in range(0, len(missing), 10_000):
+            self.update(zip(missing[k:k + 10_000], self._encode(missing[k:k + 10_000])))
+        for w, stem in stems.items():
+            if w not in self:
+                self[w] = self[stem]
+
+    def _stem(self, word: str) -> str:
+        """The ASCII word whose ids serve for this one too, where letter case does not count."""
+        return word.lower() if self.lower_case and word.isascii() and word.isalpha() else word
 
 
 def closest_fill(counts: Counter, capacity: int) -> Counter:
@@ -103,11 +127,13 @@ def pack(documents: DataFrame, tokenizer_path: str, doc_id: str = "doc_id", text
     gives an empty result.
     """
     with open(tokenizer_path, encoding="utf-8") as f:
-        tokenizer = documents.sparkSession.sparkContext.broadcast(f.read())
+        definition = f.read()
+    version = hashlib.sha256(definition.encode()).hexdigest()
+    tokenizer = documents.sparkSession.sparkContext.broadcast(definition)
     end = np.array([end_of_text], "<u4").tobytes()
 
     def sequences(batches):
-        words = WordTokens(tokenizer.value)
+        words = keep_in_worker("word tokens", version, lambda: WordTokens(tokenizer.value))
         waiting: dict[int, list] = defaultdict(list)
         number = TaskContext.get().partitionId() << 32
 

@@ -1,0 +1,19 @@
+"""State that a Python worker keeps from one task to the next."""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+from typing import Any
+
+_kept: dict[str, tuple[str, Any]] = {}
+
+
+def keep_in_worker(kind: str, version: str, build: Callable[[], Any]) -> Any:
+    """What ``build`` returns, made once per worker and version; a new version replaces the old.
+
+    Spark reuses its Python workers, so a look-up table filled by one task serves the next.
+    """
+    if _kept.get(kind, ("",))[0] != version:
+        _kept.pop(kind, None)
+        _kept[kind] = (version, build())
+    return _kept[kind][1]
