@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+from array import array
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -36,8 +37,14 @@ class WordTokens(dict):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core
         from tokenizers import Tokenizer
 
-        self.encode_batch = Tokenizer.from_str(tokenizer_json).encode_batch
-        self.lower_case = len(set(self._encode(["Aa", "aa"]))) == 1
+        tokenizer = Tokenizer.from_str(tokenizer_json)
+        self.encode_batch, self.model = tokenizer.encode_batch, tokenizer.model
+        trial = ["Aa", "aa", "Zebra", "THE", "unlikeliest"]
+        self.plain = self._encode(trial) == [self._merge(w) for w in trial]
+
+    def _merge(self, word: str) -> bytes:
+        """Ids of an ASCII word straight from the model: nothing to normalise but its case."""
+        return array("I", [t.id for t in self.model.tokenize(word.lower())]).tobytes()
 
     def _encode(self, words: list[str]) -> list[bytes]:
         """Ids of each word; hundreds go in one call, and token offsets tell them apart."""
@@ -55,18 +62,15 @@ class WordTokens(dict):
         """Make sure that every one of ``words`` has its ids."""
         if len(self) > CACHED_WORDS:
             self.clear()
-        new = [w for w in words if w not in self]
-        stems = {w: self._stem(w) for w in new}
-        missing = [s for s in {s for s in stems.values()} if s not in self]
-        for k in range(0, len(missing), 10_000):
-            self.update(zip(missing[k:k + 10_000], self._encode(missing[k:k + 10_000])))
-        for w, stem in stems.items():
+        others = []
+        for w in words:
             if w not in self:
-                self[w] = self[stem]
-
-    def _stem(self, word: str) -> str:
-        """The ASCII word whose ids serve for this one too, where letter case does not count."""
-        return word.lower() if self.lower_case and word.isascii() and word.isalpha() else word
+                if self.plain and w.isascii() and w.isalpha():
+                    self[w] = self._merge(w)
+                else:
+                    others.append(w)
+        for k in range(0, len(others), 10_000):
+            self.update(zip(others[k:k + 10_000], self._encode(others[k:k + 10_000])))
 
 
 def closest_fill(counts: Counter, capacity: int) -> Counter:
