@@ -266,11 +266,12 @@ def davies_bouldin(points: DataFrame) -> DataFrame:
 
 def score_fit(model: KMeansModel, points: DataFrame) -> dict:
     """Silhouette, Davies-Bouldin index and inertia of one fitted model."""
-    lab = (assign(model, points).select("stock_code", F.col("z_quantity").alias("x"),
+    labelled = assign(model, points)
+    lab = (labelled.select("stock_code", F.col("z_quantity").alias("x"),
                                         F.col("z_price").alias("y"), "cluster").cache())
     out = {"silhouette": exact_silhouette(lab).first()["silhouette"],
            "davies_bouldin": davies_bouldin(lab).first()["davies_bouldin"],
-           "inertia": float(model.summary.trainingCost)}
+           "inertia": float(inertia(labelled))}
     lab.unpersist()
     return out
 

@@ -10,7 +10,7 @@ from churnwise.operators.expand import expand_copies
 from churnwise.schemas import CLEAN_LINE_COLUMNS, CLEAN_LINES, INVOICE_LINE_COLUMNS
 from churnwise.session import output_path
 from churnwise.sources.paths import files_fingerprint, path_exists
-from churnwise.sources.sinks import record_metrics, write_and_reload, write_table
+from churnwise.sources.sinks import record_metrics, write_and_reload
 from churnwise.sources.tables import read_invoice_lines, read_segment_lookup
 
 # DuckDB reference for the cleaning rules over tables named {source} and {lookup}.
@@ -152,45 +152,20 @@ def run_cleaning(spark: SparkSession, raw: DataFrame, lookup: DataFrame | None,
 def prepare_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean the raw log into priced, de-duplicated customer lines with a segment.
 
-    Writes the clean table (replacing an earlier one) and appends raw, clean
-    and removed row counts to the job metrics.  A stamp of the input files is
-    cleared before the table is rewritten and recorded after it, so later jobs
-    can tell whether the stored table still matches its input.
+    Writes the clean table and records raw, clean and removed row counts.  The table's
+    folder is named by the input files (paths, sizes and modification times): while they
+    are unchanged it is read as it is, and a changed input gets a folder of its own, so
+    results returned earlier stay readable.  The counts are recorded last and mark the
+    table as complete.
     """
     raw, lookup = read_invoice_lines(spark, data_dir), read_segment_lookup(spark, data_dir)
-    out = output_path(spark, data_dir)
-    stamp = files_fingerprint(spark, raw, lookup)
-    _write_stamp(spark, out, "")
-    stored = run_cleaning(spark, raw, lookup, out)
-    _write_stamp(spark, out, stamp)
-    return stored
-
-
-def _write_stamp(spark: SparkSession, out: str, stamp: str) -> None:
-    write_table(spark.createDataFrame([(stamp,)], "source string").coalesce(1), f"{out}/clean_lines_source")
-
+    out = output_path(spark, data_dir, f"cleaned-{files_fingerprint(spark, raw, lookup)}")
+    if path_exists(spark, f"{out}/metrics"):
+        return spark.read.schema(CLEAN_LINES).parquet(f"{out}/clean_lines")
+    return run_cleaning(spark, raw, lookup, out)
 
-def clean_table_is_current(spark: SparkSession, data_dir: str) -> bool:
-    """Whether the stored clean table was written from the current input files."""
-    out = output_path(spark, data_dir)
-    if not (path_exists(spark, f"{out}/clean_lines_source/_SUCCESS")
-            and path_exists(spark, f"{out}/clean_lines/_SUCCESS")):
-        return False
-    recorded = spark.read.parquet(f"{out}/clean_lines_source").first()["source"]
-    current = files_fingerprint(spark, read_invoice_lines(spark, data_dir), read_segment_lookup(spark, data_dir))
-    return recorded == current
 
-
-def prepared(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored clean table of ``data_dir``.
-
-    The cleaning stage runs unless the stored table was written from the
-    same input files (same paths, sizes and modification times), in which
-    case it is read as it is.
-    """
-    if clean_table_is_current(spark, data_dir):
-        return spark.read.schema(CLEAN_LINES).parquet(output_path(spark, data_dir, "clean_lines"))
-    return prepare_transactions(spark, data_dir)
+prepared = prepare_transactions  # what later stages start from
 
 
 def tag_cleaning(raw: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from churnwise.functions.columns import ntz_literal
 from churnwise.operators import features as FE
 from churnwise.plans.cleaning import PREPARE_TRANSACTIONS_SQL, prepared
 from churnwise.session import output_path
+from churnwise.sources.paths import files_fingerprint, path_exists
 from churnwise.sources.sinks import record_metrics, write_and_reload
 from churnwise.sources.tables import read_cadence_policy
 
@@ -159,12 +160,15 @@ def build_customer_matrix(spark: SparkSession, clean: DataFrame, policy: DataFra
 def customer_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customer analytical data set: features plus the churn label.
 
-    Runs the cleaning stage, reads its stored table, writes the matrix
-    (replacing an earlier one) and records the churn rate.
+    Starts from the stored clean table and writes the matrix with its churn rate.  The
+    folder is named by the files of that table and of the cadence policy: unchanged, the
+    stored matrix is read as it is; changed, a new one is written beside it.
     """
-    clean = prepared(spark, data_dir)
-    return build_customer_matrix(spark, clean, read_cadence_policy(spark, data_dir),
-                                 output_path(spark, data_dir))
+    clean, policy = prepared(spark, data_dir), read_cadence_policy(spark, data_dir)
+    out = output_path(spark, data_dir, f"matrix-{files_fingerprint(spark, clean, policy)}")
+    if path_exists(spark, f"{out}/metrics"):
+        return spark.read.parquet(f"{out}/customer_matrix")
+    return build_customer_matrix(spark, clean, policy, out)
 
 
 def snapshot_boundary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -218,7 +218,7 @@ def odds_ratios(spark: SparkSession, lr_model, names: list[str]) -> DataFrame:
     deviation for scaled numeric inputs)."""
     coef = [float(x) for x in lr_model.coefficients.toArray()]
     if len(coef) != len(names):
-        names = [f"Feature_{i}" for i in range(len(coef))]
+        raise ValueError(f"{len(coef)} coefficients for {len(names)} model inputs")
     df = spark.createDataFrame(list(zip(names, coef)), "feature string, coefficient double")
     return rank_by(df.withColumn("odds_ratio", F.exp("coefficient")), F.abs("coefficient"))
 
@@ -227,7 +227,7 @@ def feature_gains(spark: SparkSession, tree_model, names: list[str]) -> DataFram
     """Normalised importance per input, zeros kept, ranked by gain."""
     imp = [float(x) for x in tree_model.featureImportances.toArray()]
     if len(imp) != len(names):
-        names = [f"Feature_{i}" for i in range(len(imp))]
+        raise ValueError(f"{len(imp)} importances for {len(names)} model inputs")
     total = sum(imp) or 1.0
     df = spark.createDataFrame([(n, v / total) for n, v in zip(names, imp)], "feature string, gain double")
     return rank_by(df, F.col("gain"))
@@ -365,11 +365,12 @@ def save_and_reload_models(spark: SparkSession, data_dir: str) -> DataFrame:
     test = run._rows("test")
     rows = []
     for family in M.FAMILIES:
+        fitted = run.table(family, "scores")  # as scored when the model was fitted
         model = run.model(family)
         path = output_path(spark, data_dir, "saved_models", family)
         save_model(model, path, spark)
         reloaded = PipelineModel.load(path)
-        a = score(model, test).select(M.ID, F.col("probability").alias("p1"), F.col("prediction").alias("c1"))
+        a = fitted.select(M.ID, F.col("probability").alias("p1"), F.col("prediction").alias("c1"))
         b = score(reloaded, test).select(M.ID, F.col("probability").alias("p2"), F.col("prediction").alias("c2"))
         cmp = a.join(b, M.ID).agg(F.count(F.lit(1)).alias("n"), F.max(F.abs(F.col("p1") - F.col("p2"))).alias("d"),
                                   F.count_if(F.col("c1") != F.col("c2")).alias("diff")).first()
@@ -378,16 +379,13 @@ def save_and_reload_models(spark: SparkSession, data_dir: str) -> DataFrame:
                                        "predictions_equal boolean")
 
 
-def score_active_customers(spark: SparkSession, data_dir: str, family: str | None = None) -> DataFrame:
+def score_active_customers(spark: SparkSession, data_dir: str, family: str = "logistic_regression") -> DataFrame:
     """Current churn risk of every customer from features as of the last day of the log.
 
-    ``family`` picks the model; by default the family with the best hold-out AUC.
+    ``family`` picks the model; only that family is trained if nothing is stored yet.
     The scores table is written, replacing an earlier one.
     """
     run = training_run(spark, data_dir)
-    if family is None:
-        res = [run.family(f) for f in M.FAMILIES]
-        family = max(res, key=lambda r: (r["roc_auc"] or 0.0, -M.FAMILIES.index(r["model_family"])))["model_family"]
     clean = prepared(spark, data_dir)
     latest = FE.latest_invoice_date(clean)
     feats = FE.customer_features(clean, latest, read_cadence_policy(spark, data_dir))

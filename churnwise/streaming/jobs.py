@@ -24,7 +24,7 @@ from churnwise.plans.extracts import MERGE_LATE_LINES_SQL
 from churnwise.session import output_path
 from churnwise.sources.tables import late_lines_as_log, read_invoice_lines
 
-LAYOUT = "v1"
+LAYOUT = "v2"
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 

@@ -114,15 +114,41 @@ def test_stored_clean_table_is_reused_only_while_input_is_unchanged(spark, sf000
     log = read_invoice_lines(spark, sf0001)
     log.write.parquet(f"{data}/invoice_lines.parquet")
     read_segment_lookup(spark, sf0001).write.parquet(f"{data}/segment_lookup.parquet")
-    first = cleaning.prepared(spark, data).count()
-    assert cleaning.clean_table_is_current(spark, data)
-    assert cleaning.prepared(spark, data).count() == first
+    clean = cleaning.prepared(spark, data)
+    first = clean.count()
+    assert cleaning.prepared(spark, data).inputFiles() == clean.inputFiles()
     log.filter(F.col("quantity") > 0).write.mode("overwrite").parquet(f"{data}/invoice_lines.parquet")
-    assert not cleaning.clean_table_is_current(spark, data)
     after = cleaning.prepared(spark, data)
+    assert after.inputFiles() != clean.inputFiles() and clean.count() == first
     assert after.count() < first and after.filter(F.col("quantity") <= 0).count() == 0
 
 
+def test_results_stay_valid_when_the_input_changes(spark, sf0001, tmp_path):
+    """A second job reuses the stored tables; a changed log gets tables of its own."""
+    data = str(tmp_path / "retail")
+    for name in ("invoice_lines", "segment_lookup", "cadence_policy"):
+        spark.read.parquet(f"{sf0001}/{name}.parquet").write.parquet(f"{data}/{name}.parquet")
+    first = customers.customer_matrix(spark, data)
+    assert customers.customer_matrix(spark, data).inputFiles() == first.inputFiles()
+    before = first.agg(F.sum("lifetime_spend")).first()[0]
+    tripled = spark.read.parquet(f"{sf0001}/invoice_lines.parquet").withColumn("quantity", F.col("quantity") * 3)
+    tripled.write.mode("overwrite").parquet(f"{data}/invoice_lines.parquet")
+    after = customers.customer_matrix(spark, data).agg(F.sum("lifetime_spend")).first()[0]
+    assert after > 2 * before
+    assert first.agg(F.sum("lifetime_spend")).first()[0] == before
+
+
+def test_extracts_merged_out_of_order_keep_the_earliest_time(spark, sf0001, tmp_path):
+    log, late = read_invoice_lines(spark, sf0001), read_late_lines(spark, sf0001)
+    store = X.LateLineStore(spark, str(tmp_path / "store"))
+    store.initialise(log)
+    last = late.agg(F.max("extracted_at")).first()[0]
+    store.merge(late.filter(F.col("extracted_at") == F.lit(last)), source="a")
+    store.merge(late, source="b", stop_after=1)
+    store.merge(late, source="b")
+    assert_frames_match(store.table().toPandas(), X.merged_lines(log, late).toPandas())
+
+
 def test_rfm_scores_are_monotone_quintiles(spark, sf001):
     from churnwise.plans import analytics
     out = analytics.customer_rfm_scores(spark, sf001).toPandas()
@@ -140,14 +166,16 @@ def test_churn_job_stops_at_the_first_failing_stage(spark, sf0001, tmp_path):
     from churnwise import schemas
     from churnwise.plans.pipeline import StageFailed, run_churn_job
     from churnwise.session import output_path
-    from churnwise.sources.paths import path_exists
+    from churnwise.sources.paths import files_fingerprint, path_exists
     from churnwise.sources.tables import read_cadence_policy
     data = str(tmp_path / "data")
     spark.createDataFrame([], schemas.INVOICE_LINES).write.parquet(f"{data}/invoice_lines.parquet")
     read_cadence_policy(spark, sf0001).write.parquet(f"{data}/cadence_policy.parquet")
     with pytest.raises(StageFailed, match="prepare"):
         run_churn_job(spark, data)
-    assert not path_exists(spark, output_path(spark, data, "churn_job", "matrix"))
+    inputs = files_fingerprint(spark, read_invoice_lines(spark, data), read_cadence_policy(spark, data))
+    assert path_exists(spark, output_path(spark, data, "churn_job", inputs, "prepare")) is False
+    assert not path_exists(spark, output_path(spark, data, "churn_job", inputs, "matrix"))
 
 
 def test_approximate_fences_stay_within_rank_error(spark, sf0001):

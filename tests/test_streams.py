@@ -3,8 +3,9 @@
 from pyspark.sql import functions as F
 
 from churnwise import schemas
+from churnwise.operators.extracts import merged_lines
 from churnwise.streaming import jobs
-from churnwise.sources.tables import read_invoice_lines
+from churnwise.sources.tables import read_invoice_lines, read_late_lines
 from tests.compare import assert_frames_match
 
 
@@ -41,3 +42,14 @@ def test_clean_stream_restart_does_not_repeat_lines(spark, sf0001, tmp_path):
     out = jobs.stream_clean_lines(spark, str(data)).toPandas()
     expected = jobs.clean_stream(spark.read.schema(schemas.INVOICE_LINES).parquet(table)).toPandas()
     assert_frames_match(out, expected)
+
+
+def test_a_batch_that_arrives_in_two_files_is_merged_whole(spark, sf0001, tmp_path):
+    log, late = read_invoice_lines(spark, sf0001), read_late_lines(spark, sf0001)
+    data = tmp_path / "data"
+    log.write.parquet(str(data / "invoice_lines.parquet"))
+    part = F.abs(F.xxhash64("invoice", "stock_code", "quantity")) % 2
+    late.filter(part == 0).write.parquet(str(data / "late_lines.parquet"))
+    jobs.stream_late_lines(spark, str(data)).count()
+    late.filter(part == 1).write.mode("append").parquet(str(data / "late_lines.parquet"))
+    assert_frames_match(jobs.stream_late_lines(spark, str(data)).toPandas(), merged_lines(log, late).toPandas())
