@@ -51,16 +51,23 @@ def merge_bytes(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
         return NONE if rank is None else rank << 40 | at
 
     tree = [NONE] * (2 * leaves)
-    tree[leaves:leaves + n] = map(key, range(n))
+    get = ranks.get
+    for at in range(n - 1):
+        rank = get(piece[at:at + 2])
+        if rank is not None:
+            tree[leaves + at] = rank << 40 | at
     for node in range(leaves - 1, 0, -1):
-        tree[node] = min(tree[2 * node], tree[2 * node + 1])
+        left, right = tree[2 * node], tree[2 * node + 1]
+        tree[node] = left if left < right else right
 
-    def update(at: int, value: int) -> None:
+    def update(at: int, least: int) -> None:
         node = at + leaves
-        tree[node] = value
+        tree[node] = least
         while node > 1:
+            other = tree[node ^ 1]
+            if other < least:
+                least = other
             node >>= 1
-            least = min(tree[2 * node], tree[2 * node + 1])
             if tree[node] == least:
                 break
             tree[node] = least
