@@ -12,6 +12,8 @@ import base64
 import hashlib
 import os
 import re
+from collections import defaultdict
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +29,9 @@ PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+"
            rf"| ?[^{SPACE}\p{{L}}\p{{N}}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
 SPACE_RUN = re.compile(f"[{SPACE}] | [{SPACE}]")
 NONE = 1 << 62
-CACHED = 250_000
+END = -1  # in place of an id: merged into its left neighbour, or past the end
+SHORT = 64  # bytes; longer matches are rare and merged one by one
+CACHED = 500_000
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -89,40 +93,109 @@ def merge_bytes(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
     return ids
 
 
-class Encoded(dict):
-    """Ids of text parts as bytes; each part is split, and each match merged, once."""
+class ShortMerger:
+    """Merges many short matches at once: a row of the arrays, with its own segment tree, for each match."""
+
+    def __init__(self, ranks: dict[bytes, int]):
+        pairs = {ranks[token[:k]] << 32 | ranks[token[k:]]: rank for token, rank in ranks.items()
+                 for k in range(1, len(token)) if token[:k] in ranks and token[k:] in ranks}
+        self.pairs = np.array(sorted(pairs), np.int64)
+        self.merged = np.array([pairs[x] for x in self.pairs.tolist()], np.int64)
+        self.bytes = np.array([ranks.get(bytes([b]), END) for b in range(256)], np.int64)
+
+    def _keys(self, left: np.ndarray, right: np.ndarray, at: np.ndarray) -> np.ndarray:
+        """Rank of the pair of two ids, then its position; NONE for a pair that doesn't merge."""
+        pair = left << 32 | right
+        found = np.minimum(np.searchsorted(self.pairs, pair), len(self.pairs) - 1)
+        return np.where((self.pairs[found] == pair) & (left >= 0) & (right >= 0), self.merged[found] << 40 | at, NONE)
+
+    def merge(self, matches: list[bytes], leaves: int) -> list[bytes]:
+        """Ids, as bytes, of matches of at most ``leaves`` bytes (a power of two)."""
+        rows, width = len(matches), leaves + 2
+        sizes = np.fromiter(map(len, matches), np.int64, rows)
+        text = np.frombuffer(b"".join(m.ljust(width, b"\0") for m in matches), np.uint8).reshape(rows, width)
+        places = np.arange(width)
+        ids = np.where(places < sizes[:, None], self.bytes[text], END)
+        after, before = np.tile(places + 1, (rows, 1)), np.tile(places - 1, (rows, 1))
+        tree = np.full((rows, 2 * leaves), NONE)
+        tree[:, leaves:] = self._keys(ids[:, :leaves], ids[:, 1:leaves + 1], places[:leaves])
+        level = leaves // 2
+        while level:
+            below = tree[:, 2 * level:4 * level]
+            tree[:, level:2 * level] = np.minimum(below[:, ::2], below[:, 1::2])
+            level //= 2
+        live = np.flatnonzero(tree[:, 1] != NONE)
+        while len(live):
+            least = tree[live, 1]
+            at, merged = least & (1 << 40) - 1, least >> 40
+            gone = after[live, at]
+            right, left = after[live, gone], before[live, at]
+            after[live, at], before[live, right] = right, at
+            ids[live, at], ids[live, gone] = merged, END
+            nodes = np.stack([gone, at, np.where(left < 0, gone, left)]) + leaves
+            tree[live, nodes[0]] = NONE
+            tree[live, nodes[1]] = self._keys(merged, ids[live, right], at)
+            tree[live, nodes[2]] = np.where(left < 0, NONE, self._keys(ids[live, left], merged, left))
+            while nodes[0, 0] > 1:
+                tree[live, nodes >> 1] = np.minimum(tree[live, nodes], tree[live, nodes ^ 1])
+                nodes >>= 1
+            live = live[tree[live, 1] != NONE]
+        kept = ids >= 0
+        ends = np.cumsum(4 * kept.sum(axis=1)).tolist()
+        found = ids[kept].astype("<i4").tobytes()
+        return [found[a:b] for a, b in zip([0, *ends], ends)]
+
+
+class Encoder:
+    """Ids of texts as bytes; each word is split, and each match merged, once."""
 
     def __init__(self, ranks: dict[bytes, int]):
         import regex
 
-        self.ranks, self.split = ranks, regex.compile(PATTERN).findall
+        self.ranks, self.split, self.short = ranks, regex.compile(PATTERN).findall, ShortMerger(ranks)
         self.matches: dict[str, bytes] = {}
-
-    def _match(self, match: str) -> bytes:
-        ids = self.matches.get(match)
-        if ids is None:
-            if len(self.matches) >= CACHED:
-                self.matches.clear()
-            ids = np.array(merge_bytes(match.encode(), self.ranks), "<i4").tobytes()
-            if len(match) < 100:
-                self.matches[match] = ids
+        self.words: dict[str, bytes] = {}  # by the word that follows a space
+
+    def _merge(self, matches: set[str]) -> list[str]:
+        """Add the ids of new matches; returns the long ones, which aren't worth keeping."""
+        by_size, long = defaultdict(list), []
+        for match in matches.difference(self.matches):
+            content = match.encode()
+            rank = self.ranks.get(content)
+            if rank is not None:
+                self.matches[match] = rank.to_bytes(4, "little")
+            elif len(content) > SHORT:
+                self.matches[match] = np.array(merge_bytes(content, self.ranks), "<i4").tobytes()
+                long.append(match)
+            else:
+                by_size[1 << (len(content) - 1).bit_length()].append((match, content))
+        for leaves, group in by_size.items():
+            for k in range(0, len(group), 10_000):
+                names, contents = zip(*group[k:k + 10_000])
+                self.matches.update(zip(names, self.short.merge(contents, leaves)))
+        return long
+
+    def texts(self, texts: list[str]) -> list[bytes]:
+        """A match begins at every single space between other characters, so there a text can be cut."""
+        if len(self.matches) + len(self.words) > CACHED:
+            self.matches.clear()
+            self.words.clear()
+        cut = []
+        for text in texts:
+            first, *words = [text] if SPACE_RUN.search(text) else text.split(" ")
+            cut.append((self.split(first), words))
+        fresh = {word: self.split(" " + word)
+                 for word in set(chain.from_iterable(words for _, words in cut)).difference(self.words)}
+        long = self._merge(set(chain(*(first for first, _ in cut), chain.from_iterable(fresh.values()))))
+        match, word = self.matches.__getitem__, self.words.__getitem__
+        self.words.update((w, b"".join(map(match, found))) for w, found in fresh.items())
+        ids = [b"".join(chain(map(match, first), map(word, words))) for first, words in cut]
+        for w in [w for w in fresh if len(w) > SHORT]:
+            del self.words[w]
+        for m in long:
+            del self.matches[m]
         return ids
 
-    def __missing__(self, part: str) -> bytes:
-        if len(self) >= CACHED:
-            self.clear()
-        ids = b"".join(map(self._match, self.split(part)))
-        if len(part) < 100:
-            self[part] = ids
-        return ids
-
-    def text(self, text: str) -> bytes:
-        """A match begins at every single space between other characters, so there the text can be cut."""
-        if SPACE_RUN.search(text):
-            return b"".join(map(self._match, self.split(text)))
-        first, *rest = text.split(" ")
-        return self[first] + b"".join([self[" " + part] for part in rest])
-
 
 def encode(documents: DataFrame, ranks_path: str, text: str = "text", ids: str = "ids") -> DataFrame:
     """Add the token ids of ``text`` as an array column; ``text`` itself is left out.
@@ -136,11 +209,11 @@ def encode(documents: DataFrame, ranks_path: str, text: str = "text", ids: str =
     others = [c for c in documents.columns if c not in (text, ids)]
 
     def run(batches):
-        encoded = keep_in_worker("byte pairs", version, lambda: Encoded(ranks.value))
+        encoder = keep_in_worker("byte pairs", version, lambda: Encoder(ranks.value))
         for whole in batches:
             for k in range(0, len(whole), 500):
                 batch = whole.slice(k, 500)
-                found = [encoded.text(t) if t else b"" for t in batch.column("_text").to_pylist()]
+                found = encoder.texts([t or "" for t in batch.column("_text").to_pylist()])
                 ends = np.cumsum([0, *(len(x) // 4 for x in found)], dtype=np.int32)
                 values = pa.array(np.frombuffer(b"".join(found), "<i4"))
                 yield pa.RecordBatch.from_arrays(

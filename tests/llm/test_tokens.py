@@ -49,6 +49,15 @@ def test_leftmost_pair_of_least_rank_merges_first():
     assert byte_bpe.merge_bytes(b"aab", ranks) == [4]
 
 
+def test_merging_many_matches_at_once_equals_merging_each():
+    ranks = byte_bpe.read_ranks(os.path.join(folder(), "byte_bpe_50k.tiktoken"))
+    draw = random.Random(3)
+    matches = [bytes(draw.choices(b"aeinrst h" if i % 2 else range(256), k=draw.randint(1, 16))) for i in range(2000)]
+    matches += [b"a" * 16, b"ab" * 8, matches[0]]
+    found = byte_bpe.ShortMerger(ranks).merge(matches, 16)
+    assert [np.frombuffer(x, "<i4").tolist() for x in found] == [byte_bpe.merge_bytes(m, ranks) for m in matches]
+
+
 def test_every_token_is_packed_once(rows, documents):
     from tokenizers import Tokenizer
 
