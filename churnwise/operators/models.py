@@ -12,28 +12,42 @@ by the class ratio.
 from __future__ import annotations
 
 import math
+from concurrent.futures import ThreadPoolExecutor
+from itertools import product
 
+import numpy as np
+import pandas as pd
 from pyspark import keyword_only
 from pyspark.ml import Estimator, Model, Pipeline
-from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
+from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.linalg import DenseVector, Vectors
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.param.shared import HasInputCols, HasLabelCol, HasOutputCol
-from pyspark.ml.tuning import ParamGridBuilder
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from churnwise.operators.joint_fits import (
+    ALL,
+    BoostedFit,
+    LogisticFit,
+    Preparation,
+    fit_boosted,
+    fit_boosted_apart,
+    fit_logistics,
+    leaves,
+    quantile_cuts,
+    to_shards,
+)
+
 LABEL = "is_churned"
 ID = "customer_id"
 FEATURES = "features"
 WEIGHT = "weight"
 FAMILIES = ["logistic_regression", "random_forest", "boosted_trees"]
-# Convergence tolerance of logistic fits inside the grid search; the single
-# reported fit (``fit_logistic``) runs to the solver's limit instead.
-TUNING_TOL = 1e-6
 
 
 def feature_roles(df: DataFrame) -> tuple[list[str], list[str]]:
@@ -143,33 +157,119 @@ def class_weight_values(n0: int, n1: int, mode: str) -> tuple[float, float]:
     return 1.0, (n0 / n1 if n1 else 1.0)
 
 
-class _LogisticParams(HasLabelCol):
-    C = Param(Params._dummy(), "C", "inverse regularisation strength", TypeConverters.toFloat)
-    maxIter = Param(Params._dummy(), "maxIter", "iteration limit", TypeConverters.toInt)
-    tol = Param(Params._dummy(), "tol", "convergence tolerance", TypeConverters.toFloat)
+class _LogisticParams(Params):
+    weights = Param(Params._dummy(), "weights", "one coefficient per input, then the intercept",
+                    TypeConverters.toListFloat)
 
 
-class BalancedLogistic(Estimator, _LogisticParams, DefaultParamsReadable, DefaultParamsWritable):
-    """Minimises 0.5 * |b|^2 + C * sum_i w_i * logloss_i (intercept not penalised).
+def _with_probability(df: DataFrame, margin: F.Column) -> DataFrame:
+    p = 1 / (1 + F.exp(-margin))
+    return df.withColumn("probability", array_to_vector(F.array(1 - p, p)))
 
-    Spark's objective is mean weighted loss + regParam / 2 * |b|^2, so the same
-    minimum is reached with regParam = 1 / (C * sum of weights) of the rows
-    being fitted; it is computed per fit.
-    """
+
+class LogisticChurnModel(Model, _LogisticParams, DefaultParamsReadable, DefaultParamsWritable):
+    """Fitted logistic regression on the assembled features."""
+
+    @keyword_only
+    def __init__(self, *, weights=None):
+        super().__init__()
+        self._set(**self._input_kwargs)
+
+    @property
+    def coefficients(self) -> DenseVector:
+        return Vectors.dense(self.getOrDefault("weights")[:-1])
+
+    @property
+    def intercept(self) -> float:
+        return self.getOrDefault("weights")[-1]
+
+    def _transform(self, df: DataFrame) -> DataFrame:
+        *coefficients, intercept = self.getOrDefault("weights")
+        terms = F.zip_with(vector_to_array(FEATURES), F.array(*map(F.lit, coefficients)), lambda x, b: x * b)
+        return _with_probability(df, F.aggregate(terms, F.lit(intercept), lambda total, term: total + term))
+
+
+class _TreesParams(Params):
+    depth = Param(Params._dummy(), "depth", "depth of every tree", TypeConverters.toInt)
+    splitInputs = Param(Params._dummy(), "splitInputs", "input of each node, tree by tree; -1 in leaves",
+                        TypeConverters.toListInt)
+    cuts = Param(Params._dummy(), "cuts", "greatest value that goes left, per node", TypeConverters.toListFloat)
+    values = Param(Params._dummy(), "values", "score added by each node as a leaf", TypeConverters.toListFloat)
+    gains = Param(Params._dummy(), "gains", "mean gain of the splits on each input", TypeConverters.toListFloat)
+
+
+class BoostedChurnModel(Model, _TreesParams, DefaultParamsReadable, DefaultParamsWritable):
+    """Fitted boosted trees on the assembled features."""
 
     @keyword_only
-    def __init__(self, *, C=1.0, labelCol=LABEL, maxIter=1000, tol=1e-15):
+    def __init__(self, *, depth=None, splitInputs=None, cuts=None, values=None, gains=None):
         super().__init__()
-        self._setDefault(C=1.0, labelCol=LABEL, maxIter=1000, tol=1e-15)
         self._set(**self._input_kwargs)
 
-    def _fit(self, df: DataFrame):
-        total = df.agg(F.sum(WEIGHT)).first()[0] or 1.0
-        lr = LogisticRegression(featuresCol=FEATURES, labelCol=self.getLabelCol(), weightCol=WEIGHT,
-                                regParam=1.0 / (self.getOrDefault("C") * total), elasticNetParam=0.0,
-                                standardization=False, fitIntercept=True,
-                                maxIter=self.getOrDefault("maxIter"), tol=self.getOrDefault("tol"))
-        return lr.fit(df)
+    @property
+    def featureImportances(self) -> DenseVector:
+        return Vectors.dense(self.getOrDefault("gains"))
+
+    def _transform(self, df: DataFrame) -> DataFrame:
+        depth, width = self.getOrDefault("depth"), len(self.getOrDefault("gains"))
+        inputs, cuts, values = (np.array(self.getOrDefault(p)).reshape(-1, 2 << depth)
+                                for p in ("splitInputs", "cuts", "values"))
+
+        @F.pandas_udf("double")
+        def margin(features: pd.Series) -> pd.Series:
+            x = np.array(features.tolist(), float).reshape(len(features), width)
+            total = np.zeros(len(x))
+            for tree in range(len(inputs)):
+                total += values[tree][leaves(x, inputs[tree], cuts[tree], depth)]
+            return pd.Series(total)
+
+        return _with_probability(df.withColumn("_margin", margin(vector_to_array(FEATURES))), F.col("_margin")) \
+            .drop("_margin")
+
+
+def boosted_model(fit: BoostedFit, rounds: int, prepared: Preparation, width: int) -> BoostedChurnModel:
+    """The first ``rounds`` trees of a fit, with their cuts on the scale of the assembled features."""
+    trees = fit.trees[:rounds]
+    inputs, cuts, values, gains = (np.concatenate([getattr(t, a) for t in trees])
+                                   for a in ("input", "cut", "value", "gain"))
+    split = inputs >= 0
+    numeric = split & (inputs < len(prepared.means))
+    at = inputs[numeric]
+    cuts[numeric] = (cuts[numeric] - prepared.means[at]) / np.where(prepared.stds > 0, prepared.stds, 1.0)[at]
+    splits = np.bincount(inputs[split], minlength=width)
+    mean_gain = np.bincount(inputs[split], gains[split], width) / np.maximum(splits, 1)
+    return BoostedChurnModel(depth=fit.depth, splitInputs=inputs.tolist(), cuts=cuts.tolist(),
+                             values=values.tolist(), gains=mean_gain.tolist())
+
+
+class JointRows:
+    """Model inputs laid out for fits that are grown together, with what each fold's training part determines."""
+
+    def __init__(self, rows: DataFrame, numeric: list[str], categorical: list[str], folds: list[int]):
+        self.preprocessing = Pipeline(stages=preprocessing(numeric, categorical, "balanced")).fit(rows)
+
+        def prepare(fold: int) -> Preparation:
+            part = rows.filter(F.col("fold") != fold)
+            scaler = (self.preprocessing.stages[0] if fold == ALL else
+                      MedianImputeScaler(inputCols=numeric, outputCol="_num").fit(part))
+            n = part.agg(F.count_if(F.col(LABEL) == 0), F.count_if(F.col(LABEL) == 1)).first()
+            return Preparation(*(np.array(scaler.getOrDefault(p)) for p in ("medians", "means", "stds")), tuple(n))
+
+        with ThreadPoolExecutor(max_workers=len(folds) + 1) as pool:
+            cuts = pool.submit(quantile_cuts, rows, numeric)
+            self.prepared = dict(zip([*folds, ALL], pool.map(prepare, [*folds, ALL])))
+        self.width = len(input_names(self.preprocessing, numeric, categorical))
+        self.cuts = cuts.result() + [np.array([0.5])] * (self.width - len(numeric))
+        inputs = F.concat(F.array(*[F.coalesce(F.col(c).cast("double"), F.lit(float("nan"))) for c in numeric]),
+                          *[vector_to_array(f"_{c}_vec") for c in categorical])
+        self.shards = to_shards(self.preprocessing.transform(rows).withColumn("_inputs", inputs), "fold", LABEL, "_inputs")
+
+    def logistic(self, fits: list[LogisticFit]) -> list[LogisticFit]:
+        return fit_logistics(self.shards, self.prepared, fits, self.width)
+
+    def boosted(self, fits: list[BoostedFit], rounds: int) -> list[BoostedFit]:
+        grow = fit_boosted_apart if self.shards.getNumPartitions() == 1 else fit_boosted
+        return grow(self.shards, self.prepared, fits, self.cuts, rounds)
 
 
 def preprocessing(numeric: list[str], categorical: list[str], weight_mode: str) -> list:
@@ -186,31 +286,22 @@ def preprocessing(numeric: list[str], categorical: list[str], weight_mode: str)
     return stages
 
 
-def family_pipeline(family: str, numeric: list[str], categorical: list[str], seed: int = 42):
-    """(pipeline, grid, grid labels) of one model family, in grid order."""
-    if family == "logistic_regression":
-        clf = BalancedLogistic(tol=TUNING_TOL)
-        grid = ParamGridBuilder().addGrid(clf.C, [0.01, 0.1, 1.0, 10.0]).build()
-        names = [("C", clf.C)]
-        mode = "balanced"
-    elif family == "random_forest":
-        clf = RandomForestClassifier(featuresCol=FEATURES, labelCol=LABEL, weightCol=WEIGHT, seed=seed,
-                                     featureSubsetStrategy="sqrt", maxBins=32, impurity="gini")
-        grid = (ParamGridBuilder().addGrid(clf.numTrees, [100, 200]).addGrid(clf.maxDepth, [6, 12]).build())
-        names = [("n_estimators", clf.numTrees), ("max_depth", clf.maxDepth)]
-        mode = "balanced"
-    elif family == "boosted_trees":
-        clf = GBTClassifier(featuresCol=FEATURES, labelCol=LABEL, weightCol=WEIGHT, seed=seed, maxBins=32,
-                            lossType="logistic", checkpointInterval=10)
-        grid = (ParamGridBuilder().addGrid(clf.maxIter, [100, 150]).addGrid(clf.stepSize, [0.05, 0.1])
-                .addGrid(clf.maxDepth, [4, 6]).build())
-        names = [("n_estimators", clf.maxIter), ("learning_rate", clf.stepSize), ("max_depth", clf.maxDepth)]
-        mode = "boosting"
-    else:
-        raise ValueError(f"unknown model family {family!r}")
-    pipeline = Pipeline(stages=preprocessing(numeric, categorical, mode) + [clf])
-    labels = [", ".join(f"{n}={pm[p]}" for n, p in names) for pm in grid]
-    return pipeline, grid, labels
+# Settings of each family's grid search, in grid order.
+GRIDS = {
+    "logistic_regression": {"C": [0.01, 0.1, 1.0, 10.0]},
+    "random_forest": {"n_estimators": [100, 200], "max_depth": [6, 12]},
+    "boosted_trees": {"n_estimators": [100, 150], "learning_rate": [0.05, 0.1], "max_depth": [4, 6]},
+}
+
+
+def candidates(family: str) -> list[dict]:
+    grid = GRIDS[family]
+    return [dict(zip(grid, values)) for values in product(*grid.values())]
+
+
+def forest(trees: int, depth: int, seed: int = 42) -> RandomForestClassifier:
+    return RandomForestClassifier(featuresCol=FEATURES, labelCol=LABEL, weightCol=WEIGHT, seed=seed, numTrees=trees,
+                                  maxDepth=depth, featureSubsetStrategy="sqrt", maxBins=32, impurity="gini")
 
 
 def churn_probability(predictions: DataFrame | None = None) -> F.Column:
@@ -234,43 +325,3 @@ def classifier_stage(model):
 
 def test_size(n: int, fraction: float = 0.25) -> int:
     return math.ceil(fraction * n)
-
-
-def round_prefixes(grid) -> dict[int, list[tuple[int, int]]]:
-    """Candidates to fit, each with the (candidate, rounds) it also covers.
-
-    A boosted candidate covers every candidate with the same settings but
-    fewer rounds; other candidates cover nothing and are all fitted.
-    """
-    rounds_param = next((p for pm in grid for p in pm if p.name == "maxIter"), None)
-    if rounds_param is None or not any(p.name == "stepSize" for pm in grid for p in pm):
-        return {i: [] for i in range(len(grid))}
-
-    def rest(pm):
-        return tuple(sorted((p.name, v) for p, v in pm.items() if p.name != "maxIter"))
-
-    fit: dict[int, list[tuple[int, int]]] = {}
-    for i, pm in enumerate(grid):
-        longest = max((j for j, other in enumerate(grid) if rest(other) == rest(pm)),
-                      key=lambda j: (grid[j][rounds_param], -j))
-        if longest == i:
-            fit.setdefault(i, [])
-        else:
-            fit.setdefault(longest, []).append((i, pm[rounds_param]))
-    return fit
-
-
-def prefix_margin(model, rows: DataFrame, rounds: int) -> DataFrame:
-    """Rows with ``_margin``: the boosted model's score using only its first ``rounds`` trees.
-
-    The margin is the weighted sum of tree predictions, the quantity the
-    model's probability is a monotone function of.
-    """
-    from pyspark.ml import PipelineModel
-    booster = model.stages[-1]
-    feats = PipelineModel(stages=model.stages[:-1]).transform(rows)
-    trees, weights = booster.trees[:rounds], booster.treeWeights[:rounds]
-    for i, tree in enumerate(trees):
-        feats = tree.copy({tree.predictionCol: f"_tree{i}"}).transform(feats)
-    margin = sum(F.col(f"_tree{i}") * float(w) for i, w in enumerate(weights))
-    return feats.withColumn("_margin", margin.cast("double"))

@@ -13,7 +13,8 @@ from __future__ import annotations
 import math
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.ml import PipelineModel
+import numpy as np
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -74,18 +75,18 @@ def assign_folds(train: DataFrame, folds: int = FOLDS, seed: int = SEED) -> Data
 
 ROWS_PER_PARTITION = 50_000
 # Part of the stored-run folder name; change it when the stored results change meaning.
-TRAINING_LAYOUT = "v1"
+TRAINING_LAYOUT = "v2"
 
 
 def sized(df: DataFrame, rows_per_partition: int = ROWS_PER_PARTITION) -> DataFrame:
-    """Repartition a model input to about ``rows_per_partition`` rows per task.
+    """Repartition a model input by customer, about ``rows_per_partition`` rows per task.
 
     Every boosting round and every solver step is a Spark job over the cached
     training rows; with few rows, fewer partitions mean less scheduling per
     job, and with many rows the work still spreads over the cluster.
     """
-    n = df.count()
-    return df.repartition(max(1, math.ceil(n / rows_per_partition)))
+    parts = max(1, math.ceil(df.count() / rows_per_partition))
+    return df.repartition(parts, M.ID).sortWithinPartitions(M.ID)
 
 
 def matrix_fingerprint(cm: DataFrame) -> str:
@@ -127,48 +128,111 @@ class TrainingRun:
         """Cross-validate every (candidate, fold) of the families not stored yet,
         then refit, score and save each family's winner.
 
-        All fits are independent Spark jobs submitted together from a thread
-        pool, so small folds keep every core busy; each fit refits the whole
-        pipeline (imputation, scaling, indicators, class weights) on its rows.
+        Imputation, scaling and class weights are fitted again on each fold's training part.
         """
         todo = [f for f in families if not path_exists(self.spark, self._p(f, "summary", "_SUCCESS"))]
         if not todo:
             return
         train = sized(assign_folds(self._rows("train"))).cache()
-        specs = {f: M.family_pipeline(f, self.numeric, self.categorical, SEED) for f in todo}
-        # Boosting without subsampling is deterministic, so a candidate with
-        # fewer rounds is the prefix of one with more rounds and otherwise the
-        # same settings: fit the longest and score its shorter prefixes too.
-        covers = {f: M.round_prefixes(specs[f][1]) for f in todo}
-        tasks = [(f, i, k) for f in todo for i in covers[f] for k in range(FOLDS)]
-        # the longest fits (most boosting rounds, deepest trees) go first
-        tasks.sort(key=lambda t: (t[0] != "boosted_trees", -t[1]))
-
-        def fold_auc(task):
-            f, i, k = task
-            pipeline, grid, _ = specs[f]
-            model = pipeline.copy(grid[i]).fit(train.filter(F.col("fold") != k))
-            held_out = train.filter(F.col("fold") == k)
-            out = [((f, i, k), auc_evaluator().evaluate(model.transform(held_out)))]
-            for j, rounds in covers[f][i]:
-                scored = M.prefix_margin(model, held_out, rounds)
-                out.append(((f, j, k), auc_evaluator().setRawPredictionCol("_margin").evaluate(scored)))
-            return out
+        joint = M.JointRows(train, self.numeric, self.categorical, list(range(FOLDS)))
+        search = {"logistic_regression": self._search_logistic, "random_forest": self._search_forest,
+                  "boosted_trees": self._search_boosted}
+
+        def finish(family):
+            aucs, refit = search[family](joint, train)
+            self._finish_family(family, aucs, refit, joint)
 
-        with ThreadPoolExecutor(max_workers=fit_parallelism(self.spark)) as pool:
-            aucs = dict(pair for pairs in pool.map(fold_auc, tasks) for pair in pairs)
         with ThreadPoolExecutor(max_workers=len(todo)) as pool:
-            list(pool.map(lambda f: self._finish_family(f, specs[f], aucs, train), todo))
+            list(pool.map(finish, todo))
+        joint.shards.unpersist()
         train.unpersist()
 
-    def _finish_family(self, family: str, spec, aucs: dict, train: DataFrame) -> None:
-        pipeline, grid, labels = spec
-        means = [sum(aucs[(family, i, k)] for k in range(FOLDS)) / FOLDS for i in range(len(grid))]
+    def _search_logistic(self, joint: M.JointRows, train: DataFrame):
+        grid = M.candidates("logistic_regression")
+        fits = {(i, k): M.LogisticFit(c["C"], k) for i, c in enumerate(grid) for k in [*range(FOLDS), M.ALL]}
+        joint.logistic(list(fits.values()))
+        weights, prepared = {key: fit.best for key, fit in fits.items()}, joint.prepared
+
+        def held_out(fold, x, i):
+            b = weights[i, fold]
+            return prepared[fold].scale(x) @ b[:-1] + b[-1]
+
+        return (self._fold_aucs(joint, held_out, len(grid)),
+                lambda best: M.LogisticChurnModel(weights=weights[best, M.ALL].tolist()))
+
+    def _search_boosted(self, joint: M.JointRows, train: DataFrame):
+        """Candidates that differ only in rounds share one fit: fewer rounds are its first trees."""
+        grid = M.candidates("boosted_trees")
+        keys = [(c["learning_rate"], c["max_depth"]) for c in grid]
+        rounds = [c["n_estimators"] for c in grid]
+        fits = joint.boosted([M.BoostedFit(*key, k) for key in dict.fromkeys(keys) for k in [*range(FOLDS), M.ALL]],
+                             max(rounds))
+        fits = {((fit.rate, fit.depth), fit.fold): fit for fit in fits}
+        trees = self.spark.sparkContext.broadcast({key: fit.trees for key, fit in fits.items()})
+        prepared = joint.prepared
+
+        def held_out(fold, x, i):
+            x = prepared[fold].fill(x)
+            return sum(tree.value[tree.leaves(x)] for tree in trees.value[keys[i], fold][:rounds[i]])
+
+        return (self._fold_aucs(joint, held_out, len(grid)),
+                lambda best: M.boosted_model(fits[keys[best], M.ALL], rounds[best], prepared[M.ALL], joint.width))
+
+    def _fold_aucs(self, joint: M.JointRows, held_out, n: int) -> dict:
+        """ROC AUC of each (candidate, fold); ``held_out`` scores a fold's rows by a candidate fitted without them."""
+        def scores(shard):
+            for fold in range(FOLDS):
+                rows = shard.fold == fold
+                if rows.any():
+                    found = np.stack([held_out(fold, shard.inputs[rows], i) for i in range(n)], axis=1)
+                    yield from zip([fold] * len(found), shard.label[rows].tolist(), found.tolist())
+
+        scored = self.spark.createDataFrame(joint.shards.flatMap(scores),
+                                            f"fold int, {M.LABEL} double, scores array<double>").cache()
+
+        def auc(key):
+            i, k = key
+            rows = scored.filter(F.col("fold") == k).select(M.LABEL, F.col("scores")[i].alias("probability"))
+            return key, auc_evaluator().evaluate(rows)
+
+        with ThreadPoolExecutor(max_workers=fit_parallelism(self.spark)) as pool:
+            aucs = dict(pool.map(auc, [(i, k) for i in range(n) for k in range(FOLDS)]))
+        scored.unpersist()
+        return aucs
+
+    def _search_forest(self, joint: M.JointRows, train: DataFrame):
+        """Forests need few jobs each, so every fold and setting is fitted on its own, several at a time."""
+        grid = M.candidates("random_forest")
+        stages = M.preprocessing(self.numeric, self.categorical, "balanced")
+
+        def ready(k):
+            rows = train.filter(F.col("fold") != k)
+            model = Pipeline(stages=stages).fit(rows)
+            return model.transform(rows).cache(), model.transform(train.filter(F.col("fold") == k))
+
+        def auc(key):
+            i, k = key
+            rows, held_out = folds[k]
+            model = M.forest(grid[i]["n_estimators"], grid[i]["max_depth"], SEED).fit(rows)
+            return key, auc_evaluator().evaluate(model.transform(held_out))
+
+        with ThreadPoolExecutor(max_workers=fit_parallelism(self.spark)) as pool:
+            folds = list(pool.map(ready, range(FOLDS)))
+            keys = [(i, k) for i in reversed(range(len(grid))) for k in range(FOLDS)]  # the longest fits first
+            aucs = dict(pool.map(auc, keys))
+        for rows, _ in folds:
+            rows.unpersist()
+        return aucs, lambda best: M.forest(grid[best]["n_estimators"], grid[best]["max_depth"], SEED).fit(
+            joint.preprocessing.transform(train))
+
+    def _finish_family(self, family: str, aucs: dict, refit, joint: M.JointRows) -> None:
+        labels = [", ".join(f"{k}={v}" for k, v in c.items()) for c in M.candidates(family)]
+        means = [sum(aucs[i, k] for k in range(FOLDS)) / FOLDS for i in range(len(labels))]
         best = max(range(len(labels)), key=lambda i: (means[i], -i))
         write_table(self.spark.createDataFrame(
             [(family, lab, float(auc), i == best) for i, (lab, auc) in enumerate(zip(labels, means))],
             "model_family string, params string, cv_auc double, is_best boolean"), self._p(family, "cv"))
-        model: PipelineModel = pipeline.copy(grid[best]).fit(train)
+        model = PipelineModel(stages=[*joint.preprocessing.stages, refit(best)])
         save_model(model, self._p(family, "model"), self.spark)
         test = self._rows("test")
         scored = score(model, test).withColumn("model_family", F.lit(family))
@@ -288,36 +352,37 @@ def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
                          F.when(y == 1, F.lit(g1)).otherwise(F.lit(g0)).alias("boosting_weight"))
 
 
-def _fit_all(spark: SparkSession, data_dir: str, family: str, params: dict):
+def _all_customers(spark: SparkSession, data_dir: str) -> tuple[DataFrame, M.JointRows, list[str]]:
+    """Every customer as a training row, and the names of the model inputs."""
     cm = customer_matrix(spark, data_dir)
     numeric, categorical = M.feature_roles(cm)
-    pipeline, _, _ = M.family_pipeline(family, numeric, categorical, SEED)
-    clf = pipeline.getStages()[-1]
-    model = pipeline.copy({getattr(clf, k): v for k, v in params.items()}).fit(cm)
-    return model, M.input_names(model, numeric, categorical)
+    rows = sized(cm.withColumn("fold", F.lit(0)))
+    joint = M.JointRows(rows, numeric, categorical, [])
+    return rows, joint, M.input_names(joint.preprocessing, numeric, categorical)
 
 
 def fit_logistic(spark: SparkSession, data_dir: str, C: float = LOGISTIC_C) -> DataFrame:
     """Balanced L2 logistic regression on all customers: coefficients and intercept."""
-    model, names = _fit_all(spark, data_dir, "logistic_regression", {"C": C, "tol": 1e-15})
-    lr = M.classifier_stage(model)
-    rows = list(zip(names, [float(x) for x in lr.coefficients.toArray()])) + [("(intercept)", float(lr.intercept))]
-    return spark.createDataFrame(rows, "feature string, coefficient double")
+    _, joint, names = _all_customers(spark, data_dir)
+    fit, = joint.logistic([M.LogisticFit(C, M.ALL)])
+    return spark.createDataFrame(list(zip([*names, "(intercept)"], fit.best.tolist())), "feature string, coefficient double")
 
 
 def fit_forest(spark: SparkSession, data_dir: str, trees: int = 100, depth: int = 6) -> DataFrame:
     """Balanced random forest on all customers: normalised importance per input."""
-    model, names = _fit_all(spark, data_dir, "random_forest", {"numTrees": trees, "maxDepth": depth})
-    return feature_gains(spark, M.classifier_stage(model), names).withColumnRenamed("gain", "importance")
+    rows, joint, names = _all_customers(spark, data_dir)
+    model = M.forest(trees, depth, SEED).fit(joint.preprocessing.transform(rows))
+    return feature_gains(spark, model, names).withColumnRenamed("gain", "importance")
 
 
 def fit_boosted(spark: SparkSession, data_dir: str, rounds: int = 100, rate: float = 0.1,
                 depth: int = 4) -> DataFrame:
     """Gradient-boosted trees (positives weighted by the class ratio) on all customers:
     normalised importance per input."""
-    model, names = _fit_all(spark, data_dir, "boosted_trees",
-                            {"maxIter": rounds, "stepSize": rate, "maxDepth": depth})
-    return feature_gains(spark, M.classifier_stage(model), names).withColumnRenamed("gain", "importance")
+    _, joint, names = _all_customers(spark, data_dir)
+    fit, = joint.boosted([M.BoostedFit(rate, depth, M.ALL)], rounds)
+    model = M.boosted_model(fit, rounds, joint.prepared[M.ALL], joint.width)
+    return feature_gains(spark, model, names).withColumnRenamed("gain", "importance")
 
 
 def logistic_odds_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
