@@ -76,7 +76,7 @@ def test_logistic_fit_matches_newton_solution(spark, sf0001):
     got = {r["feature"]: r["coefficient"] for r in models.fit_logistic(spark, sf0001).collect()}
     assert set(got) == set(want)
     for k, v in want.items():
-        assert got[k] == pytest.approx(v, rel=2e-3, abs=1e-5), k
+        assert got[k] == pytest.approx(v, rel=1e-6, abs=1e-8), k
 
 
 def test_class_weights(spark, sf0001):
