@@ -42,6 +42,7 @@ from churnwise.operators.joint_fits import (
     quantile_cuts,
     to_shards,
 )
+from churnwise.operators.stats import exact_quantiles, long_measures
 
 LABEL = "is_churned"
 ID = "customer_id"
@@ -70,7 +71,7 @@ class _ScalerParams(HasInputCols, HasOutputCol):
 
 
 class MedianImputeScaler(Estimator, _ScalerParams, DefaultParamsReadable, DefaultParamsWritable):
-    """Median imputation then population z-scores, fitted in one aggregate.
+    """Median imputation then population z-scores.
 
     The median is exact (the mean of the two middle values for an even count);
     a zero deviation leaves the centred value unscaled.
@@ -83,8 +84,9 @@ class MedianImputeScaler(Estimator, _ScalerParams, DefaultParamsReadable, Defaul
 
     def _fit(self, df: DataFrame) -> "MedianImputeScalerModel":
         cols = self.getInputCols()
-        meds = df.agg(*[F.median(F.col(c).cast("double")).alias(f"m{i}") for i, c in enumerate(cols)]).first()
-        medians = [float(meds[f"m{i}"]) if meds[f"m{i}"] is not None else 0.0 for i in range(len(cols))]
+        found = exact_quantiles(long_measures(df, cols), ["measure"], "x", [0.5]).collect()  # one row per input
+        known = {r["measure"]: r["_q"][0] for r in found}
+        medians = [float(known.get(c, 0.0)) for c in cols]
         filled = [F.coalesce(F.col(c).cast("double"), F.lit(m)) for c, m in zip(cols, medians)]
         mom = df.agg(*[F.avg(x).alias(f"a{i}") for i, x in enumerate(filled)],
                      *[F.stddev_pop(x).alias(f"s{i}") for i, x in enumerate(filled)]).first()

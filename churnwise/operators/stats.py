@@ -2,20 +2,20 @@
 correlations and null profiles.
 
 Everything is a grouped aggregate with map-side combining; per-group results
-are small.  Exact quantiles use Spark's ``percentile`` (a value -> count map per
-group, so heavily repeated values cost little); the ``approx_*`` variants use
-``percentile_approx`` for line-level data too large for exact maps.
+are small.  Exact quantiles count and rank the values in buckets; the ``approx_*``
+variants take a single pass with ``percentile_approx``.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 # Relative rank accuracy of approximate quantiles: rank error <= n / APPROX_ACCURACY.
 APPROX_ACCURACY = 10_000
+QUANTILE_BUCKETS = 256
 
 
 def long_measures(df: DataFrame, measures: Sequence[str], keep: Sequence[str] = (),
@@ -26,9 +26,46 @@ def long_measures(df: DataFrame, measures: Sequence[str], keep: Sequence[str] =
     return df.select(*keep, F.inline(pairs))
 
 
-def exact_quantiles(col: str, qs: Sequence[float]) -> F.Column:
-    """Linear interpolation between order statistics, as an array in ``qs`` order."""
-    return F.percentile(F.col(col), F.array(*[F.lit(float(q)) for q in qs]))
+def exact_quantiles(df: DataFrame, group_cols: Sequence[str], value_col: str, qs: Sequence[float],
+                    buckets: int = QUANTILE_BUCKETS) -> DataFrame:
+    """Linear interpolation between order statistics, per group: (groups..., _q in ``qs`` order).
+
+    For few groups of any size.  Values are counted and cut into buckets of similar
+    weight; bucket totals tell where each wanted rank lies, and only the values of
+    those buckets are ordered.  No task sees all values of a group.  Nulls are
+    ignored; a group without values, or with a null key, has no row.
+    """
+    keys, x = list(group_cols), F.col("_x")
+    values = df.select(*keys, F.col(value_col).cast("double").alias("_x")).filter(x.isNotNull())
+    levels = [i / buckets for i in range(1, buckets)]
+    edges = values.groupBy(*keys).agg(F.array_distinct(F.percentile_approx("_x", levels, APPROX_ACCURACY)).alias("_edges"))
+    counts = (values.groupBy(*keys, "_x").agg(F.count(F.lit(1)).alias("_c"))
+                    .join(F.broadcast(edges), keys)  # one row per group
+                    .withColumn("_b", F.size(F.filter("_edges", lambda e: e < x))).drop("_edges"))
+
+    whole = Window.partitionBy(*keys)
+    before = F.coalesce(F.sum("_n").over(whole.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    last = F.col("_total") - 1
+    ranks = F.array_distinct(F.array(*[r(last * F.lit(float(q))) for q in qs for r in (F.floor, F.ceil)]))
+    inside = lambda start, size: lambda r: (r >= start) & (r < start + size)
+    wanted = (counts.groupBy(*keys, "_b").agg(F.sum("_c").alias("_n"))
+                    .withColumns({"_before": before, "_total": F.sum("_n").over(whole)})
+                    .withColumn("_ranks", F.filter(ranks, inside(F.col("_before"), F.col("_n"))))
+                    .filter(F.size("_ranks") > 0).drop("_n"))
+
+    running = Window.partitionBy(*keys, "_b").orderBy("_x").rowsBetween(Window.unboundedPreceding, 0)
+    found = (counts.join(F.broadcast(wanted), [*keys, "_b"])  # at most two buckets per quantile and group
+                   .withColumn("_start", F.col("_before") + F.sum("_c").over(running) - F.col("_c"))
+                   .select(*keys, "_x", "_total", F.explode(F.filter("_ranks", inside(F.col("_start"), F.col("_c")))).alias("_rank"))
+                   .groupBy(*keys).agg(F.first("_total").alias("_total"),
+                                       F.map_from_entries(F.collect_list(F.struct("_rank", "_x"))).alias("_at")))
+
+    def interpolated(q: float) -> F.Column:
+        place = last * F.lit(float(q))
+        low, high = F.col("_at")[F.floor(place)], F.col("_at")[F.ceil(place)]
+        return F.when(low == high, low).otherwise((F.ceil(place) - place) * low + (place - F.floor(place)) * high)
+
+    return found.select(*keys, F.array(*[interpolated(q) for q in qs]).alias("_q"))
 
 
 def approx_quantiles(col: str, qs: Sequence[float], accuracy: int = APPROX_ACCURACY) -> F.Column:
@@ -71,8 +108,8 @@ def equal_width_histogram(df: DataFrame, measure_col: str, value_col: str, bins:
 
 def box_stats(df: DataFrame, group_cols: Sequence[str], value_col: str = "x") -> DataFrame:
     """Quartiles, 1.5-IQR whiskers and outlier counts per group."""
-    q = (df.groupBy(*group_cols)
-           .agg(F.count(value_col).alias("n"), exact_quantiles(value_col, [0.25, 0.5, 0.75]).alias("_q"))
+    q = (df.groupBy(*group_cols).agg(F.count(value_col).alias("n"))
+           .join(exact_quantiles(df, group_cols, value_col, [0.25, 0.5, 0.75]), list(group_cols), "left")
            .select(*group_cols, "n", F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"),
                    F.col("_q")[2].alias("q3")))
     fences = q.withColumns({"_lo": F.col("q1") - 1.5 * (F.col("q3") - F.col("q1")),

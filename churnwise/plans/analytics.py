@@ -172,8 +172,10 @@ def churn_class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def churn_class_medians(spark: SparkSession, data_dir: str) -> DataFrame:
     """Median recency, frequency, spend, order value and tenure per label."""
-    return (matrix(spark, data_dir).groupBy("is_churned")
-            .agg(*[F.bround(F.median(F.col(c).cast("double")), 2).alias(c) for c in MEDIAN_COLUMNS]))
+    long = S.long_measures(matrix(spark, data_dir), MEDIAN_COLUMNS, keep=["is_churned"])
+    medians = S.exact_quantiles(long, ["is_churned", "measure"], "x", [0.5])
+    return medians.groupBy("is_churned").agg(
+        *[F.bround(F.max(F.when(F.col("measure") == c, F.col("_q")[0])), 2).alias(c) for c in MEDIAN_COLUMNS])
 
 
 def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -230,9 +232,10 @@ def _fences(spark: SparkSession, data_dir: str, approximate: bool) -> DataFrame:
                                    ("returns", "quantity", FENCE_QUANTILE), ("returns", "value", FENCE_QUANTILE),
                                    ("customers", "aov", AOV_QUANTILE)], "side string, measure string, quantile double")
     levels = [FENCE_QUANTILE, AOV_QUANTILE]
-    both = (S.approx_quantiles("x", levels) if approximate else S.exact_quantiles("x", levels))
-    per = (inputs.groupBy("side", "measure", "quantile").agg(both.alias("_q"))
-                 .withColumn("fence", F.when(F.col("quantile") == F.lit(FENCE_QUANTILE), F.col("_q")[0])
+    keys = ["side", "measure", "quantile"]
+    both = (inputs.groupBy(*keys).agg(S.approx_quantiles("x", levels).alias("_q")) if approximate
+            else S.exact_quantiles(inputs, keys, "x", levels))
+    per = (both.withColumn("fence", F.when(F.col("quantile") == F.lit(FENCE_QUANTILE), F.col("_q")[0])
                              .otherwise(F.col("_q")[1]).cast("double")))
     return frame.join(F.broadcast(per), ["side", "measure", "quantile"], "left") \
                 .select("side", "measure", "quantile", "fence")

@@ -121,12 +121,6 @@ AUDIT_STEPS = [(0, "raw", None), (1, "drop_anonymous", "anonymous"), (2, "normal
                (5, "keep_priced", "unpriced"), (6, "drop_extremes", "extreme")]
 
 
-def clean_table(spark: SparkSession, data_dir: str, lookup: DataFrame | None = None) -> DataFrame:
-    """Lazy clean lines of the log in ``data_dir``, tagged with the saved lookup."""
-    lookup = read_segment_lookup(spark, data_dir) if lookup is None else lookup
-    return C.clean_lines(read_invoice_lines(spark, data_dir), lookup)
-
-
 def run_cleaning(spark: SparkSession, raw: DataFrame, lookup: DataFrame | None, out_dir: str,
                  job: str = "prepare_transactions") -> DataFrame:
     """Clean ``raw``, store the result under ``out_dir`` and record row counts.

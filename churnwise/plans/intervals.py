@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from churnwise.operators import intervals as I
-from churnwise.plans.cleaning import PREPARE_TRANSACTIONS_SQL, clean_table
+from churnwise.plans.cleaning import PREPARE_TRANSACTIONS_SQL, prepared
 
 _INTERVAL_CTES = f"""
 clean AS ({PREPARE_TRANSACTIONS_SQL}),
@@ -50,24 +50,24 @@ FROM stats WHERE p50 IS NOT NULL"""
 
 def repeat_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers with two or more distinct invoices in a product segment."""
-    return I.repeat_buyers(clean_table(spark, data_dir))
+    return I.repeat_buyers(prepared(spark, data_dir))
 
 
 def purchase_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Days between consecutive purchase times of each repeat buyer per segment."""
-    return I.purchase_intervals(clean_table(spark, data_dir))
+    return I.purchase_intervals(prepared(spark, data_dir))
 
 
 def segment_interval_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact median, 90th and 95th percentile purchase gap per segment."""
-    return I.interval_stats(clean_table(spark, data_dir))
+    return I.interval_stats(prepared(spark, data_dir))
 
 
 def approx_interval_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same gap percentiles from a bounded-memory approximate quantile sketch."""
-    return I.interval_stats(clean_table(spark, data_dir), approximate=True)
+    return I.interval_stats(prepared(spark, data_dir), approximate=True)
 
 
 def derive_cadence_policy(spark: SparkSession, data_dir: str) -> DataFrame:
     """A cadence policy measured from the log, segments ranked by median gap."""
-    return I.cadence_policy_from(I.interval_stats(clean_table(spark, data_dir)))
+    return I.cadence_policy_from(I.interval_stats(prepared(spark, data_dir)))

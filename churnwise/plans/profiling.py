@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from churnwise.functions.columns import ADMIN_CODES, STANDARD_CODE_PATTERN
 from churnwise.operators import cleaning as C
 from churnwise.operators import stats as S
-from churnwise.plans.cleaning import PREPARE_TRANSACTIONS_SQL, clean_table
+from churnwise.plans.cleaning import PREPARE_TRANSACTIONS_SQL, prepared
 from churnwise.schemas import INVOICE_LINE_COLUMNS
 from churnwise.sources.tables import read_invoice_lines
 
@@ -182,7 +182,7 @@ def imputed_prices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def net_returned_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customer and product pairs whose returns cancel their purchases."""
-    return C.net_returned_pairs(clean_table(spark, data_dir))
+    return C.net_returned_pairs(prepared(spark, data_dir))
 
 
 PREVIEW_ORDER = ["invoice_date", "invoice", "stock_code", "description", "quantity", "price",
@@ -212,11 +212,11 @@ def describe_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     subset = F.when(F.col("quantity") < 0, F.lit("returns")).otherwise(F.lit("sales"))
     tagged = lines.select(F.explode(F.array(F.lit("all"), subset)).alias("subset"), "*")
     long = S.long_measures(tagged, ["quantity", "price", "value"], keep=["subset"])
-    agg = (long.filter(F.col("x").isNotNull() & ~F.isnan("x"))
-               .groupBy("subset", "measure")
+    known = long.filter(F.col("x").isNotNull() & ~F.isnan("x"))
+    agg = (known.groupBy("subset", "measure")
                .agg(F.count("x").alias("count"), F.avg("x").alias("mean"),
-                    F.stddev_samp("x").alias("std"), F.min("x").alias("min"),
-                    S.exact_quantiles("x", DESCRIBE_PERCENTILES).alias("_q"), F.max("x").alias("max")))
+                    F.stddev_samp("x").alias("std"), F.min("x").alias("min"), F.max("x").alias("max"))
+                .join(S.exact_quantiles(known, ["subset", "measure"], "x", DESCRIBE_PERCENTILES), ["subset", "measure"]))
     frame = spark.createDataFrame([(s, m) for s in ("all", "returns", "sales")
                                    for m in ("quantity", "price", "value")], "subset string, measure string")
     out = frame.join(F.broadcast(agg), ["subset", "measure"], "left")

@@ -13,6 +13,7 @@ from churnwise.operators import evaluation as E
 from churnwise.operators import features as FE
 from churnwise.operators import models as M
 from churnwise.operators import segmentation as G
+from churnwise.operators import stats as S
 from churnwise.operators.expand import expand_copies
 from churnwise.operators.sampling import hash_rank
 from churnwise.plans.models import assign_folds, stratified_split
@@ -261,3 +262,17 @@ def test_writers_never_replace_folders_they_did_not_write(spark, tmp_path):
     write_table(df, ours)
     write_table(spark.createDataFrame([(2,)], "x int"), ours)
     assert [r.x for r in spark.read.parquet(ours).collect()] == [2]
+
+
+def test_exact_quantiles_equal_sorted_values(spark):
+    rng = np.random.default_rng(5)
+    groups = {"smooth": rng.normal(size=3001), "tied": rng.integers(0, 4, 2000).astype(float),
+              "heavy": np.exp(rng.normal(0, 4, 1500)), "one": np.array([7.5]), "two": np.array([1.0, 2.0])}
+    rows = [(g, float(v)) for g, values in groups.items() for v in values] + [("tied", None), ("empty", None)]
+    qs = [0.0, 0.1, 0.5, 0.9, 0.9995, 1.0]
+    for buckets in (4, 256):
+        found = {r["g"]: r["_q"] for r in S.exact_quantiles(
+            spark.createDataFrame(rows, "g string, v double"), ["g"], "v", qs, buckets).collect()}
+        assert found.keys() == groups.keys()
+        for g, values in groups.items():
+            assert found[g] == pytest.approx(np.quantile(values, qs), rel=1e-12)
