@@ -31,6 +31,7 @@ DEFAULT_RESTARTS = 10
 DEFAULT_SEED = 42
 DEFAULT_MAX_ITER = 300
 BLOCK_SIZE = 2000
+TOLERANCE = 1e-12  # centres stand still but for rounding, so every point ends with its nearest mean
 INIT_MODES = {"k-means++": "k-means||", "random": "random"}
 
 
@@ -76,7 +77,7 @@ def with_vector(points: DataFrame) -> DataFrame:
 
 
 def _fit_one(vec: DataFrame, k: int, seed: int, max_iter: int, init_mode: str) -> KMeansModel:
-    km = KMeans(k=k, seed=seed, maxIter=max_iter, tol=1e-4, initMode=INIT_MODES[init_mode],
+    km = KMeans(k=k, seed=seed, maxIter=max_iter, tol=TOLERANCE, initMode=INIT_MODES[init_mode],
                 featuresCol="features", predictionCol="cluster")
     return km.fit(vec)
 
@@ -133,67 +134,59 @@ def inertia(labelled: DataFrame) -> float:
     return labelled.join(F.broadcast(cents), "cluster").agg(F.sum(d2)).first()[0] or 0.0
 
 
+DISTANCE_SUMS = "anchor_id long, labelling int, anchor_cluster int, point_cluster int, dist_sum double, n long"
+
+
 def _distance_sums(anchors: pd.DataFrame, points: pd.DataFrame) -> pd.DataFrame:
-    """Per anchor and point cluster: summed Euclidean distance and point count."""
+    """Per anchor, labelling and point cluster: summed Euclidean distance and point count."""
+    names = [field.split()[0] for field in DISTANCE_SUMS.split(", ")]
     if anchors.empty or points.empty:
-        return pd.DataFrame({"anchor_id": pd.Series([], dtype="int64"), "anchor_cluster": pd.Series([], dtype="int32"),
-                             "point_cluster": pd.Series([], dtype="int32"), "dist_sum": pd.Series([], dtype="float64"),
-                             "n": pd.Series([], dtype="int64")})
-    a = anchors[["ax", "ay"]].to_numpy()
-    p = points[["px", "py"]].to_numpy()
-    d = np.sqrt((a[:, None, 0] - p[None, :, 0]) ** 2 + (a[:, None, 1] - p[None, :, 1]) ** 2)
-    clusters, inverse = np.unique(points["p_cluster"].to_numpy(), return_inverse=True)
-    onehot = np.zeros((len(p), len(clusters)))
-    onehot[np.arange(len(p)), inverse] = 1.0
-    sums = d @ onehot
-    counts = onehot.sum(axis=0)
-    na, nc = len(a), len(clusters)
-    return pd.DataFrame({
-        "anchor_id": np.repeat(anchors["anchor_id"].to_numpy(), nc),
-        "anchor_cluster": np.repeat(anchors["a_cluster"].to_numpy(), nc).astype("int32"),
-        "point_cluster": np.tile(clusters, na).astype("int32"),
-        "dist_sum": sums.reshape(-1),
-        "n": np.tile(counts, na).astype("int64"),
-    })
+        return pd.DataFrame({name: [] for name in names})
+    d = np.hypot(*(anchors[[f"a{c}"]].to_numpy() - points[f"p{c}"].to_numpy() for c in "xy"))
+    parts = []
+    for labelling, (of_anchor, of_point) in enumerate(zip(np.stack(anchors["a_clusters"]).T, np.stack(points["p_clusters"]).T)):
+        clusters, inverse, counts = np.unique(of_point, return_inverse=True, return_counts=True)
+        sums = d @ np.eye(len(clusters))[inverse]
+        columns = [np.repeat(anchors["anchor_id"].to_numpy(), len(clusters)), labelling, np.repeat(of_anchor, len(clusters)),
+                   np.tile(clusters, len(d)), sums.reshape(-1), np.tile(counts, len(d))]
+        parts.append(pd.DataFrame(dict(zip(names, columns))))
+    return pd.concat(parts)
 
 
 def _silhouette_from_sums(sums: DataFrame) -> DataFrame:
-    """Per anchor: a, b and s from its distance sums to every cluster."""
-    per = sums.groupBy("anchor_id", "anchor_cluster", "point_cluster").agg(
+    """Per anchor and labelling: s from its distance sums to every cluster."""
+    per = sums.groupBy("anchor_id", "labelling", "anchor_cluster", "point_cluster").agg(
         F.sum("dist_sum").alias("d"), F.sum("n").alias("n"))
     own = F.col("point_cluster") == F.col("anchor_cluster")
-    per_anchor = per.groupBy("anchor_id").agg(
+    per_anchor = per.groupBy("anchor_id", "labelling").agg(
         F.max(F.when(own, F.col("n"))).alias("own_n"),
         F.max(F.when(own, F.col("d"))).alias("own_d"),
         F.min(F.when(~own, F.col("d") / F.col("n"))).alias("b"))
-    a = F.col("own_d") / (F.col("own_n") - 1)
+    a = F.try_divide(F.col("own_d"), F.col("own_n") - 1)
     s = (F.when(F.col("own_n") <= 1, F.lit(0.0))
           .when(F.greatest(a, F.col("b")) == 0, F.lit(0.0))
           .otherwise((F.col("b") - a) / F.greatest(a, F.col("b"))))
-    return per_anchor.select("anchor_id", s.alias("s"))
+    return per_anchor.select("anchor_id", "labelling", s.alias("s"))
 
 
 def silhouette_scores(points: DataFrame, anchors: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:
-    """Per-anchor silhouette ``s`` against all ``points``.
+    """Silhouette ``s`` of each anchor against all ``points``, for every labelling.
 
-    ``points``: (stock_code, x, y, cluster); ``anchors``: (anchor_id, x, y,
-    cluster) drawn from the same points.  Plain Euclidean distance.
+    Both tables have (anchor_id, x, y, clusters); ``clusters`` holds the point's cluster
+    under each labelling, so distances are computed once for all of them.
     """
-    n_points = points.count()
-    n_anchors = anchors.count()
-    pb = max(1, math.ceil(n_points / block_size))
-    ab = max(1, math.ceil(n_anchors / block_size))
-    pts = (points.select(F.pmod(F.xxhash64("stock_code"), F.lit(pb)).alias("point_block"),
-                         F.col("x").alias("px"), F.col("y").alias("py"), F.col("cluster").alias("p_cluster"))
+    pb = max(1, math.ceil(points.count() / block_size))
+    ab = max(1, math.ceil(anchors.count() / block_size))
+    pts = (points.select(F.pmod(F.xxhash64("anchor_id"), F.lit(pb)).alias("point_block"),
+                         F.col("x").alias("px"), F.col("y").alias("py"), F.col("clusters").alias("p_clusters"))
                  .withColumn("anchor_block", F.explode(F.sequence(F.lit(0), F.lit(ab - 1)))))
     anc = (anchors.select("anchor_id", F.col("x").alias("ax"), F.col("y").alias("ay"),
-                          F.col("cluster").alias("a_cluster"))
+                          F.col("clusters").alias("a_clusters"))
                   .withColumn("anchor_block", F.pmod(F.xxhash64("anchor_id"), F.lit(ab)))
                   .withColumn("point_block", F.explode(F.sequence(F.lit(0), F.lit(pb - 1)))))
-    schema = "anchor_id long, anchor_cluster int, point_cluster int, dist_sum double, n long"
     sums = (anc.groupBy("anchor_block", "point_block")
                .cogroup(pts.groupBy("anchor_block", "point_block"))
-               .applyInPandas(lambda a, p: _distance_sums(a, p), schema))
+               .applyInPandas(lambda a, p: _distance_sums(a, p), DISTANCE_SUMS))
     return _silhouette_from_sums(sums)
 
 
@@ -205,7 +198,7 @@ def labelled_points(scaled: DataFrame, clusters: DataFrame) -> DataFrame:
 
 
 def _anchor_ids(points: DataFrame) -> DataFrame:
-    return points.withColumn("anchor_id", F.xxhash64("stock_code"))
+    return points.withColumns({"anchor_id": F.xxhash64("stock_code"), "clusters": F.array("cluster")})
 
 
 def exact_silhouette(points: DataFrame) -> DataFrame:
@@ -264,21 +257,31 @@ def davies_bouldin(points: DataFrame) -> DataFrame:
                       .alias("davies_bouldin"))
 
 
-def score_fit(model: KMeansModel, points: DataFrame) -> dict:
-    """Silhouette, Davies-Bouldin index and inertia of one fitted model."""
-    labelled = assign(model, points)
-    lab = (labelled.select("stock_code", F.col("z_quantity").alias("x"),
-                                        F.col("z_price").alias("y"), "cluster").cache())
-    out = {"silhouette": exact_silhouette(lab).first()["silhouette"],
-           "davies_bouldin": davies_bouldin(lab).first()["davies_bouldin"],
-           "inertia": float(inertia(labelled))}
-    lab.unpersist()
-    return out
+def score_fits(models: Sequence[KMeansModel], points: DataFrame, parallelism: int = 4) -> list[dict]:
+    """Silhouette, Davies-Bouldin index and inertia of each fitted model.
 
+    All models label the points side by side; one pass over the distances serves every silhouette.
+    """
+    labelled = with_vector(points)
+    names = [f"cluster_{i}" for i in range(len(models))]
+    for name, model in zip(names, models):
+        labelled = model.copy({model.predictionCol: name}).transform(labelled)
+    labelled = labelled.select("stock_code", *FEATURES, *names).cache()
+    named = labelled.select(F.xxhash64("stock_code").alias("anchor_id"), F.col("z_quantity").alias("x"),
+                            F.col("z_price").alias("y"), F.array(*names).alias("clusters"))
+    means = {r["labelling"]: r["s"] for r in silhouette_scores(named, named)
+             .groupBy("labelling").agg(F.avg("s").alias("s")).collect()}  # one row per model
+
+    def scores(i: int) -> dict:
+        one = labelled.select("stock_code", *FEATURES, F.col(names[i]).alias("cluster"))
+        db = davies_bouldin(one.select(F.col("z_quantity").alias("x"), F.col("z_price").alias("y"), "cluster")).first()
+        return {"silhouette": means.get(i) if db["clusters"] >= 2 else None, "davies_bouldin": db["davies_bouldin"],
+                "inertia": float(inertia(one))}
 
-def score_fits(models: Sequence[KMeansModel], points: DataFrame, parallelism: int = 4) -> list[dict]:
     with ThreadPoolExecutor(max_workers=parallelism) as pool:
-        return list(pool.map(lambda m: score_fit(m, points), models))
+        out = list(pool.map(scores, range(len(models))))
+    labelled.unpersist()
+    return out
 
 
 def search_k(points: DataFrame, ks: Iterable[int] = DEFAULT_KS, restarts: int = DEFAULT_RESTARTS,

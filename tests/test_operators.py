@@ -276,3 +276,21 @@ def test_exact_quantiles_equal_sorted_values(spark):
         assert found.keys() == groups.keys()
         for g, values in groups.items():
             assert found[g] == pytest.approx(np.quantile(values, qs), rel=1e-12)
+
+
+def test_kmeans_fits_recover_planted_groups_and_their_scores(spark):
+    rng = np.random.default_rng(8)
+    centres = np.array([[0, 0], [6, 0], [0, 6], [6, 6]])
+    planted = rng.integers(0, 4, 240)
+    xy = centres[planted] + rng.normal(0, 0.5, (240, 2))
+    points = spark.createDataFrame([(f"p{i}", float(x), float(y)) for i, (x, y) in enumerate(xy)],
+                                   "stock_code string, z_quantity double, z_price double")
+    models = G.fit_kmeans_many(points, [(k, "k-means++", 100) for k in (3, 4)], restarts=4)
+    for model, scores in zip(models, G.score_fits(models, points)):
+        found = {r["stock_code"]: r["cluster"] for r in G.assign(model, points).collect()}
+        labels = np.array([found[f"p{i}"] for i in range(240)])
+        means = np.array([xy[labels == c].mean(axis=0) for c in range(labels.max() + 1)])
+        assert (((xy[:, None] - means) ** 2).sum(axis=2).argmin(axis=1) == labels).all()
+        assert scores["inertia"] == pytest.approx(((xy - means[labels]) ** 2).sum())
+        assert scores["silhouette"] == pytest.approx(brute_silhouette(xy, labels), abs=1e-9)
+    assert len(set(zip(planted, labels))) == 4
