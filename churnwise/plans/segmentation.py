@@ -2,17 +2,22 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.clustering import KMeansModel
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from churnwise.operators import cleaning as C
+from churnwise.operators import intervals as I
 from churnwise.operators import segmentation as G
 from churnwise.operators import stats as S
+from churnwise.operators.features import FALLBACK_MEDIAN_DAYS, FALLBACK_WINDOW_DAYS
 from churnwise.plans.cleaning import PREPARE_TRANSACTIONS_SQL, prepared, run_cleaning
+from churnwise.plans.extracts import merge_late_lines
 from churnwise.schemas import CLEAN_LINE_COLUMNS
 from churnwise.session import output_path
+from churnwise.sources.paths import files_fingerprint, path_exists
 from churnwise.sources.sinks import record_metrics, save_model, write_and_reload, write_table
-from churnwise.sources.tables import read_invoice_lines, read_segment_lookup
+from churnwise.sources.tables import read_cadence_policy, read_invoice_lines, read_segment_lookup
 
 _PROFILE_CTES = f"""
 clean AS ({PREPARE_TRANSACTIONS_SQL}),
@@ -161,9 +166,70 @@ def fit_segments(spark: SparkSession, seg_input: DataFrame, out_dir: str, ks=G.D
     return stored
 
 
+def fit_path(spark: SparkSession, data_dir: str) -> str:
+    """Folder of the segmentation fitted on the clean table as it is now."""
+    return output_path(spark, data_dir, f"segments-{files_fingerprint(spark, prepared(spark, data_dir))}")
+
+
 def segment_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    """k-means segments of products, k in 3..6 chosen by silhouette."""
-    return fit_segments(spark, segmentation_input(spark, data_dir), output_path(spark, data_dir))
+    """k-means segments of products, k in 3..6 chosen by silhouette.
+
+    The fit is stored with its scaler and model and read again while the log is unchanged.
+    """
+    out = fit_path(spark, data_dir)
+    if path_exists(spark, f"{out}/segment_lookup/_SUCCESS"):
+        return spark.read.parquet(f"{out}/segment_lookup")
+    return fit_segments(spark, segmentation_input(spark, data_dir), out)
+
+
+def renumber_by_cadence(clean: DataFrame, lookup: DataFrame, policy: DataFrame) -> DataFrame:
+    """Fitted segments in the order of their median purchase gap, the order of the cadence constants.
+
+    One row per segment: fitted_cluster, cluster (its new id), median_gap, median_days, window_days.
+    """
+    gaps = I.interval_stats(C.attach_cluster(clean.drop("cluster"), lookup)).select(
+        F.col("cluster").alias("fitted_cluster"), F.col("p50").alias("median_gap"))
+    order = Window.partitionBy(F.lit(0)).orderBy(F.col("median_gap").asc_nulls_last(), "fitted_cluster")  # a few rows
+    return (lookup.select(F.col("cluster").alias("fitted_cluster")).distinct().join(gaps, "fitted_cluster", "left")
+            .withColumn("cluster", (F.row_number().over(order) - 1).cast("int"))
+            .join(policy.select("cluster", "median_days", "window_days"), "cluster", "left")
+            .select("fitted_cluster", "cluster", "median_gap",
+                    F.coalesce("median_days", F.lit(FALLBACK_MEDIAN_DAYS)).alias("median_days"),
+                    F.coalesce("window_days", F.lit(FALLBACK_WINDOW_DAYS)).cast("int").alias("window_days")))
+
+
+def segment_cadence_renumbered(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products with their fitted segment renumbered by purchase gap, so that cadence constants fit it.
+
+    The new ids are stored beside the segment model, as is the renumbered lookup.
+    """
+    lookup, policy = segment_products(spark, data_dir), read_cadence_policy(spark, data_dir)
+    out = f"{fit_path(spark, data_dir)}/renumbered-{files_fingerprint(spark, policy)}"
+    if path_exists(spark, f"{out}/segment_lookup/_SUCCESS"):
+        return spark.read.parquet(f"{out}/segment_lookup")
+    ids = write_and_reload(renumber_by_cadence(prepared(spark, data_dir), lookup, policy), f"{out}/segment_ids")
+    renumbered = lookup.select("stock_code", F.col("cluster").alias("fitted_cluster")).join(F.broadcast(ids), "fitted_cluster")
+    return write_and_reload(renumbered.select("stock_code", *ids.columns), f"{out}/segment_lookup")
+
+
+def place_in_saved_segments(spark: SparkSession, profiles: DataFrame, fit_dir: str) -> DataFrame:
+    """Scale product profiles and find their segment with a stored scaler and model, without refitting."""
+    stats = spark.read.parquet(f"{fit_dir}/product_scaler").first().asDict()
+    return G.assign(KMeansModel.load(f"{fit_dir}/segment_model"), G.scale_products(profiles, stats))
+
+
+def resegment_with_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Segments of all products once the later extract is in the log; segment ids keep their meaning."""
+    saved, grown = segment_products(spark, data_dir), merge_late_lines(spark, data_dir)
+    fit = fit_path(spark, data_dir)
+    out = f"{fit}/grown-{files_fingerprint(spark, grown)}"
+    if path_exists(spark, f"{out}/segment_lookup/_SUCCESS"):
+        return spark.read.parquet(f"{out}/segment_lookup")
+    clean = run_cleaning(spark, grown, None, out, job="resegment_with_saved_model").drop("cluster")
+    placed = place_in_saved_segments(spark, G.product_profiles(C.drop_net_returned_pairs(clean)), fit)
+    both = placed.select("stock_code", "z_quantity", "z_price", "cluster").join(
+        saved.select("stock_code", F.col("cluster").alias("previous_cluster")), "stock_code", "full")
+    return write_and_reload(both, f"{out}/segment_lookup")
 
 
 def kmeans_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
