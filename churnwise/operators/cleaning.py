@@ -8,6 +8,8 @@ uses the de-duplicated rows.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from churnwise.functions.columns import (
     ADMIN_CODES,
     MISSING_DESCRIPTIONS,
     STANDARD_CODE_PATTERN,
+    ntz_literal,
     null_if_nan,
     strip_whitespace,
 )
@@ -132,7 +135,7 @@ def attach_cluster(tx: DataFrame, lookup: DataFrame) -> DataFrame:
               .drop("_segment"))
 
 
-def clean_lines(raw: DataFrame, lookup: DataFrame | None = None) -> DataFrame:
+def clean_lines(raw: DataFrame, lookup: DataFrame | None = None, learn_until: dt.datetime | None = None) -> DataFrame:
     """The full cleaning rule set, in order.
 
     1 drop anonymous, 2-3 normalise text, 4 drop admin codes, 5 de-duplicate,
@@ -145,6 +148,9 @@ def clean_lines(raw: DataFrame, lookup: DataFrame | None = None) -> DataFrame:
     and cannot be pushed beneath the shared de-duplication.  Lines without a
     price are de-duplicated apart (they can never equal a priced line) and
     take the mean of their code.  Negative prices never survive step 7.
+
+    With ``learn_until``, mean prices come from lines up to that time only, also where
+    they repair later lines; a code without an earlier price repairs none.
     """
     cols = list(INVOICE_LINE_COLUMNS)
     tx = drop_admin_codes(normalize_text(drop_anonymous(typed_lines(raw))))
@@ -154,12 +160,14 @@ def clean_lines(raw: DataFrame, lookup: DataFrame | None = None) -> DataFrame:
                 .groupBy(*cols).agg(F.max(is_extreme()).alias("_extreme")))
     # Referencing the flag keeps it in this copy of the aggregate, so both
     # branches read the very same de-duplication (one exchange, reused).
-    fill = priced.groupBy("stock_code").agg(
-        F.avg(F.when(F.col("_extreme").isNotNull(), F.col("price"))).alias("fill_price"))
+    known = F.col("_extreme").isNotNull()
+    if learn_until is not None:
+        known = known & (F.col("invoice_date") <= ntz_literal(learn_until))
+    fill = priced.groupBy("stock_code").agg(F.avg(F.when(known, F.col("price"))).alias("fill_price"))
     repaired = (dedupe_lines(tx.filter(needs_price()))
                   .join(fill, "stock_code")
                   .withColumn("price", F.col("fill_price"))
-                  .filter(~is_extreme())
+                  .filter(F.col("price").isNotNull() & ~is_extreme())
                   .select(*cols))
     kept = priced.filter(~F.col("_extreme")).select(*cols).unionByName(repaired)
     out = with_monetary_value(kept)

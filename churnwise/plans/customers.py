@@ -8,12 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnwise.functions.columns import ntz_literal
+from churnwise.operators import cleaning as C
 from churnwise.operators import features as FE
+from churnwise.operators.segmentation import DEFAULT_KS
 from churnwise.plans.cleaning import PREPARE_TRANSACTIONS_SQL, prepared
+from churnwise.plans.segmentation import fit_segments, renumber_by_cadence
 from churnwise.session import output_path
 from churnwise.sources.paths import files_fingerprint, path_exists
 from churnwise.sources.sinks import record_metrics, write_and_reload
-from churnwise.sources.tables import read_cadence_policy
+from churnwise.sources.tables import read_cadence_policy, read_invoice_lines
 
 # DuckDB reference: snapshot, history and the per-customer features over a
 # clean-lines relation named ``clean`` and the ``cadence_policy`` table.
@@ -171,6 +174,31 @@ def customer_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return build_customer_matrix(spark, clean, policy, out)
 
 
+def leak_free_customer_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customer matrix that knows nothing of the time after its snapshot but the label.
+
+    Mean prices, product segments and their order by purchase gap are learned from lines
+    up to the snapshot.  Spend columns of segments that the fit does not have are 0.
+    The segment model and its ids are stored beside the matrix.
+    """
+    raw, policy = read_invoice_lines(spark, data_dir), read_cadence_policy(spark, data_dir)
+    snapshot = FE.snapshot_of(prepared(spark, data_dir))
+    out = output_path(spark, data_dir, f"leak-free-{files_fingerprint(spark, raw, policy)}")
+    if path_exists(spark, f"{out}/customer_matrix/_SUCCESS"):
+        return spark.read.parquet(f"{out}/customer_matrix")
+    lines = write_and_reload(C.clean_lines(raw, learn_until=snapshot), f"{out}/clean_lines")
+    past = FE.history(lines, snapshot)
+    fitted = fit_segments(spark, C.drop_net_returned_pairs(past), out, job="leak_free_customer_matrix")
+    ids = write_and_reload(renumber_by_cadence(past, fitted, policy), f"{out}/segment_ids")
+    lookup = fitted.select("stock_code", F.col("cluster").alias("fitted_cluster")).join(ids, "fitted_cluster")
+    segments = range(ids.count())
+    matrix = FE.customer_matrix(C.attach_cluster(lines, lookup), snapshot, policy, segments, keep_cadence=True)
+    every = range(max(DEFAULT_KS))
+    matrix = matrix.withColumns({FE.spend_column(i): F.lit(0.0) for i in every if i not in segments})
+    return write_and_reload(matrix.select(*FE.feature_columns(every), "dominant_cluster", "window_days", "is_churned"),
+                            f"{out}/customer_matrix")
+
+
 def snapshot_boundary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The snapshot and how the clean log splits around it (one row)."""
     clean = prepared(spark, data_dir)
