@@ -6,15 +6,18 @@ register of two texts agrees with the probability of their probability Jaccard
 similarity.  A shingle stops once its next arrival comes later than all that the registers
 hold, so a long text costs little more than one arrival per shingle.
 
-Registers are grouped into bands; texts that share a band are candidates.  Within a band
-every text is paired with the first and the last one only, never with all.  Candidates are
+Registers are grouped into bands; texts that share a band are candidates.  Candidates are
 verified by the exact Jaccard similarity of their shingles, and linked texts form classes.
+Within a band every text is first paired with the first and the last one only, which joins
+most groups.  Where the others of a band still belong to several classes, all texts of
+different classes are compared, so no link between classes stays unseen.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,6 +27,7 @@ from churnwise.llm.sketch import MaybeRepeated, bits_for, repeated_filter
 from churnwise.llm.tables import read_documents, stored
 
 SHINGLE, BANDS, ROWS = 5, 30, 5
+BLOCK_SHINGLES = 1 << 19
 
 
 def shingles(data: np.ndarray, bounds: np.ndarray, size: int = SHINGLE):
@@ -116,10 +120,88 @@ def _shingle_sets(texts: DataFrame, pairs: DataFrame, size: int) -> DataFrame:
             .groupBy("text_key").agg(F.first("shingles").alias("shingles")))
 
 
-def similar_texts(texts: DataFrame, threshold: float = 0.8, size: int = SHINGLE, bands: int = BANDS, rows: int = ROWS) -> DataFrame:
-    """Verified links between different texts: a, b (keys), similarity.
+def _open_groups(banded: DataFrame, shared: DataFrame, classes: DataFrame) -> DataFrame:
+    """Texts that may have unseen links to other classes: text_key, class, group.
 
-    With the default bands a pair at the threshold is missed with a probability below 1e-5.
+    The first and the last text of a band were compared with all others, so only these
+    others count.  Bands that have texts in common form one group.
+    """
+    others = (banded.join(shared, "band").where("text_key != first and text_key != last").select("band", "text_key")
+              .join(classes.withColumnRenamed("node", "text_key"), "text_key", "left")
+              .select("band", "text_key", F.coalesce("root", "text_key").alias("class")))
+    others = stored(others, "inner-texts")
+    several = (others.groupBy("band").agg(F.min("text_key").alias("hub"), F.min("class").alias("least"), F.max("class").alias("most"))
+               .where("least != most").select("band", "hub"))
+    groups = components(others.join(several, "band").select(F.col("text_key").alias("a"), F.col("hub").alias("b")))
+    return groups.select(F.col("node").alias("text_key"), F.col("root").alias("group")).join(
+        others.select("text_key", "class").distinct(), "text_key")
+
+
+def _cell_links(cell: pa.Table, threshold: float) -> pa.RecordBatch:
+    """Links that join the classes of a cell: every asking text is compared with all that do not ask."""
+    asks = cell.column("asks").to_numpy()
+    label = cell.column("class").combine_chunks().dictionary_encode().indices.to_numpy()
+    size = pc.list_value_length(cell.column("shingles")).to_numpy()
+    kinds, shingle = np.unique(pc.list_flatten(cell.column("shingles")).to_numpy(), return_inverse=True)
+    ends, held = np.cumsum(size), np.flatnonzero(~asks)
+    of_held, starts = shingle[np.repeat(~asks, size)], np.cumsum(size[held]) - size[held]
+    joined, own, links = np.arange(label.max() + 1), np.zeros(len(kinds), np.int32), []
+    for k in np.flatnonzero(asks) if len(held) and len(joined) > 1 else ():
+        mine = shingle[ends[k] - size[k]:ends[k]]
+        own[mine] = 1
+        both = np.add.reduceat(own[of_held], starts)
+        own[mine] = 0
+        near = held[both / (size[held] + size[k] - both) >= threshold]
+        found, at = np.unique(joined[label[near]], return_index=True)
+        new = found != joined[label[k]]
+        links += [(k, other) for other in near[at[new]]]
+        joined[np.isin(joined, found[new])] = joined[label[k]]
+    keys, ends_of = cell.column("text_key").combine_chunks(), np.array(links, np.int64).reshape(-1, 2)
+    return pa.RecordBatch.from_arrays([keys.take(pa.array(ends_of[:, 0])), keys.take(pa.array(ends_of[:, 1]))], ["a", "b"])
+
+
+def _links_between_classes(open_texts: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
+    """Compare all texts of different classes in each group: a, b, enough links to join what is similar.
+
+    Texts outside a group's largest class ask, and all texts of the group answer.  Both sides
+    are dealt out to blocks of bounded size, and each pair of blocks is a cell of its own.
+    """
+    open_texts = stored(open_texts.join(sets.select("text_key", F.size("shingles").alias("size")), "text_key"), "open-texts")
+    blocks = lambda size: F.ceil(size / BLOCK_SHINGLES).cast("int")
+    groups = (open_texts.groupBy("group", "class").agg(F.sum("size").alias("size"))
+              .groupBy("group").agg(F.max_by("class", F.struct("size", "class")).alias("largest"), blocks(F.sum("size")).alias("answering"),
+                                    blocks(F.sum("size") - F.max("size")).alias("asking")).where("asking > 0"))
+    block = lambda count: F.pmod(F.xxhash64("text_key"), F.col(count)).cast("int")
+    cell = lambda answers, asks, side: F.struct(F.xxhash64("group", answers, asks).alias("cell"), F.lit(side).alias("asks"))
+    each = lambda count: F.sequence(F.lit(0), F.col(count) - 1)
+    answers = F.transform(each("asking"), lambda k: cell(block("answering"), k, False))
+    asks = F.transform(each("answering"), lambda k: cell(k, block("asking"), True))
+    placed = (open_texts.join(groups, "group")
+              .select("text_key", "class", F.explode(F.when(F.col("class") == F.col("largest"), answers).otherwise(F.concat(answers, asks))).alias("at"))
+              .select("text_key", "class", "at.*").join(sets, "text_key"))
+
+    def run(batches):
+        held, last = [], None
+        for batch in batches:
+            cells = batch.column("cell").to_numpy()
+            edges = np.flatnonzero(np.r_[True, cells[1:] != cells[:-1], True][:len(cells) + 1]) if len(cells) else []
+            for start, end in zip(edges[:-1], edges[1:]):
+                if held and cells[start] != last:
+                    yield _cell_links(pa.Table.from_batches(held), threshold)
+                    held = []
+                held.append(batch.slice(start, end - start))
+                last = cells[start]
+        if held:
+            yield _cell_links(pa.Table.from_batches(held), threshold)
+
+    return placed.repartition("cell").sortWithinPartitions("cell").mapInArrow(run, "a binary, b binary")
+
+
+def text_classes(texts: DataFrame, threshold: float = 0.8, size: int = SHINGLE, bands: int = BANDS, rows: int = ROWS) -> DataFrame:
+    """Class of every text that is similar to another: node (its key), root (the least key of the class).
+
+    With the default bands a pair at the threshold shares none, and may be missed, with a
+    probability below 1e-5.
     """
     banded = stored(_bands(texts, size, bands, rows), "bands")
     shared = stored(banded.groupBy("band").agg(F.min("text_key").alias("first"), F.max("text_key").alias("last"))
@@ -130,9 +212,13 @@ def similar_texts(texts: DataFrame, threshold: float = 0.8, size: int = SHINGLE,
     sets = stored(_shingle_sets(texts, pairs, size), "shingle-sets")
     side = lambda name: sets.select(F.col("text_key").alias(name), F.col("shingles").alias(f"of_{name}"))
     both = F.size(F.array_intersect("of_a", "of_b"))
-    return (pairs.join(side("a"), "a").join(side("b"), "b")
-            .select("a", "b", (both / (F.size("of_a") + F.size("of_b") - both)).alias("similarity"))
-            .where(F.col("similarity") >= threshold))
+    links = (pairs.join(side("a"), "a").join(side("b"), "b")
+             .where(both / (F.size("of_a") + F.size("of_b") - both) >= threshold).select("a", "b"))
+    classes = stored(components(links), "text-classes")
+    more = stored(_links_between_classes(_open_groups(banded, shared, classes), sets, threshold), "links-between-classes")
+    if more.isEmpty():
+        return classes
+    return stored(components(classes.select(F.col("node").alias("a"), F.col("root").alias("b")).unionByName(more)), "text-classes")
 
 
 def near_duplicates(documents: DataFrame, doc_id: str = "doc_id", text: str = "text", threshold: float = 0.8) -> DataFrame:
@@ -145,7 +231,7 @@ def near_duplicates(documents: DataFrame, doc_id: str = "doc_id", text: str = "t
     """
     body = F.coalesce(F.col(text), F.lit(""))
     docs = documents.select(F.col(doc_id).alias("doc_id"), F.unhex(F.md5(body)).alias("text_key"), body.alias("text"))
-    classes = stored(components(similar_texts(docs.select("text_key", "text"), threshold)), "text-classes")
+    classes = text_classes(docs.select("text_key", "text"), threshold)
     placed = (docs.select("doc_id", "text_key").join(classes.withColumnRenamed("node", "text_key"), "text_key", "left")
               .select("doc_id", F.coalesce("root", "text_key").alias("class")))
     placed = stored(placed, "classed-documents")

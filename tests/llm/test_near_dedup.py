@@ -53,6 +53,21 @@ def test_classes_equal_brute_force(spark):
     assert [found[i]["class_size"] for i in range(len(texts))] == [expected.count(c) for c in expected]
 
 
+def test_large_group_of_edited_copies(spark, monkeypatch):
+    monkeypatch.setattr(near_dedup, "BLOCK_SHINGLES", 50_000)  # several blocks
+    rng = random.Random(5)
+    words = [f"w{i}" for i in range(5000)]
+    base, texts = rng.choices(words, k=200), []
+    for _ in range(1000):
+        copy = list(base)
+        for at in rng.sample(range(200), 3):
+            copy[at] = rng.choice(words)
+        texts.append(" ".join(copy))
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r["doc_id"]: r["class_id"] for r in near_dedup.near_duplicates(df).collect()}
+    assert [found[i] for i in range(len(texts))] == classes_of(texts)
+
+
 def test_registers_agree_as_often_as_texts_are_similar():
     rng = np.random.default_rng(0)
     h = rng.integers(0, 2**63, 300, dtype=np.uint64)
