@@ -20,25 +20,35 @@ def keep_good_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     return scored.where(F.col("quality_score") >= LEAST_QUALITY).select(*docs.columns)
 
 
+def with_row_key(docs: DataFrame) -> DataFrame:
+    """Add ``row``, a key that also tells apart rows with the same id or none; stored, so that it stays the same."""
+    return stored(docs.withColumn("row", F.monotonically_increasing_id()), "keyed-documents")
+
+
 def keep_one_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop exact copies; the row with the largest id stays."""
-    dropped = exact_dedup.mark_copies(docs).where(~F.col("kept")).select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    """Drop exact copies; one row with the largest id stays, or one without an id if none has any."""
+    keyed = with_row_key(docs)
+    ranked = keyed.select(F.struct(F.col("doc_id").isNotNull().alias("has_id"), "doc_id", "row").alias("doc_id"), "text")
+    dropped = exact_dedup.mark_copies(ranked).where(~F.col("kept")).select("doc_id.row")
+    return keyed.join(dropped, "row", "left_anti").select(*docs.columns)
 
 
 def keep_one_near_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop near-duplicates; the row with the least id of each class stays."""
-    dropped = near_dedup.near_duplicates(docs).where("doc_id != class_id").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    """Drop near-duplicates; one row with the least id of each class stays, or one without an id if none has any."""
+    keyed = with_row_key(docs)
+    ranked = keyed.select(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row").alias("doc_id"), "text")
+    dropped = near_dedup.near_duplicates(ranked).where("doc_id.row != class_id.row").select("doc_id.row")
+    return keyed.join(dropped, "row", "left_anti").select(*docs.columns)
 
 
 def cut_repeated_strings(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut long strings that also occur elsewhere; bytes of a character cut in two go with it."""
-    cut = suffix_dedup.remove_repeated_strings(docs).where("n_removed > 0").select(
-        "doc_id", F.try_validate_utf8(F.col("kept").cast("string")).alias("valid"), F.col("kept"))
+    keyed = with_row_key(docs)
+    cut = suffix_dedup.remove_repeated_strings(keyed, doc_id="row").where("n_removed > 0").select(
+        F.col("doc_id").alias("row"), F.try_validate_utf8(F.col("kept").cast("string")).alias("valid"), F.col("kept"))
     whole = F.coalesce("valid", F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("�"), F.lit("")))
     text = F.when(F.col("kept").isNull(), F.col("text")).otherwise(whole)
-    return (docs.join(cut, "doc_id", "left").withColumn("text", text)
+    return (keyed.join(cut, "row", "left").withColumn("text", text)
             .withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType)).select(*docs.columns))
 
 
