@@ -83,12 +83,28 @@ def suffix_statistics(labelled: DataFrame, strength: float = 20.0) -> DataFrame:
         F.log1p(1000.0 * n / F.lit(max(total["n"], 1))).alias("suffix_share"))
 
 
+def _fitting_sample(labelled: DataFrame, counts: dict[float, int], rows: int) -> DataFrame:
+    """At most ``rows`` labelled URLs, a tenth of them at least from the rarer class if it has as many.
+
+    Weights give both classes the shares that they have among all labelled URLs.
+    """
+    total, rare = sum(counts.values()), min(counts, key=lambda c: (counts[c], c))
+    few = min(counts[rare], max(rows * counts[rare] // total, rows // 10, 1))
+    drawn = {c: few if c == rare else min(counts[c], rows - few) for c in counts}
+    parts = [labelled.where(F.col("label") == c)
+             .select("label", "suffix", *FEATURES[:-2], F.xxhash64("url").alias("draw"),
+                     F.lit(counts[c] / n * sum(drawn.values()) / total).alias("weight"))
+             .orderBy("draw").limit(n) for c, n in drawn.items()]
+    return parts[0].unionByName(parts[1])
+
+
 def judge(pages: DataFrame, page_id: str = "page_id", url: str = "url", rules=RULES,
           sample_rows: int = 20_000, rounds: int = 15, depth: int = 4, threshold: float = 0.5) -> DataFrame:
     """Verdict for every URL: its longest rule's, else the trees'.
 
     The trees are fitted on at most ``sample_rows`` URLs that have a rule, chosen by
-    hash so that a re-run takes the same ones.  Returns one row per input row:
+    hash so that a re-run takes the same ones; suffixes are counted on all of them.
+    Returns one row per input row:
     page_id, host, path, rule, verdict, score (null where a rule decides).  Null
     and malformed URLs have an empty host and path and are judged by the trees.
     Where the rules decide only one way or not at all, there is nothing to learn,
@@ -97,20 +113,19 @@ def judge(pages: DataFrame, page_id: str = "page_id", url: str = "url", rules=RU
     parsed = with_parts(pages.select(F.col(page_id).alias("page_id"), F.col(url).alias("url")))
     judged = with_features(parsed.withColumn("rule", matching_rule(rules))).withColumn("said", verdict_of("rule", rules))
     labelled = judged.where("said is not null").withColumn("label", (F.col("said") == "block").cast("double"))
-    sample = stored(labelled.select("label", "suffix", *FEATURES[:-2], F.xxhash64("url").alias("draw"))
-                    .orderBy("draw", "label").limit(sample_rows), "labelled-urls")
-    classes = [r["label"] for r in sample.select("label").distinct().collect()]
+    counts = {r["label"]: r["count"] for r in labelled.groupBy("label").count().collect()}
     columns = ["page_id", "host", "path", "rule"]
-    if len(classes) < 2:
-        only = "block" if classes == [1.0] else "allow"
+    if len(counts) < 2:
+        only = "block" if 1.0 in counts else "allow"
         return judged.select(*columns, F.coalesce("said", F.lit(only)).alias("verdict"),
                              F.lit(None).cast("double").alias("score"))
-    suffixes = stored(suffix_statistics(sample), "url-suffixes")
-    unseen = {"suffix_rate": sample.agg(F.avg("label")).first()[0], "suffix_share": 0.0}
+    sample = stored(_fitting_sample(labelled, counts, sample_rows), "labelled-urls")
+    suffixes = stored(suffix_statistics(labelled), "url-suffixes")
+    unseen = {"suffix_rate": counts[1.0] / sum(counts.values()), "suffix_share": 0.0}
     assembler = VectorAssembler(inputCols=FEATURES, outputCol="features")
     prepared = lambda df: assembler.transform(df.join(suffixes, "suffix", "left").fillna(unseen))
-    model = GBTClassifier(maxIter=rounds, maxDepth=depth, stepSize=0.3, seed=7).fit(
-        prepared(sample).select("label", "features"))
+    model = GBTClassifier(maxIter=rounds, maxDepth=depth, stepSize=0.3, seed=7, weightCol="weight").fit(
+        prepared(sample).select("label", "weight", "features"))
     score = vector_to_array("probability")[1]
     return (model.transform(prepared(judged))
             .withColumn("score", F.when(F.col("said").isNull(), score))
