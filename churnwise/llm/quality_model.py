@@ -39,7 +39,8 @@ def _pieces(text: str | None) -> list[bytes]:
 
 
 def _dictionary(texts: list[str], size: int) -> bytes:
-    samples = [p for t in texts for p in _pieces(t)[:8]]
+    """A dictionary of ``size`` bytes at most, trained on the whole of every text."""
+    samples = [p for t in texts for p in _pieces(t)]
     try:
         return zstandard.train_dictionary(size, samples).as_bytes()
     except (zstandard.ZstdError, ValueError):  # too few samples to train on: they are the dictionary themselves

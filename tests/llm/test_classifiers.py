@@ -1,5 +1,6 @@
 """Trained classifiers on held-out labels, and on odd rows made up for the test."""
 
+import numpy as np
 import pytest
 
 from churnwise.llm import quality_model, toxicity
@@ -49,3 +50,10 @@ def test_odd_rows_are_scored(spark, times):
         hit = next(r for r in found if r["doc_id"] == 1)
         assert text[hit["worst_start"]:hit["worst_end"]] == "You utter nincompoop."
         assert hit["score"] > 0.5 > next(r for r in found if r["doc_id"] == 2)["score"]
+
+
+def test_dictionary_sees_the_end_of_long_texts():
+    rng = np.random.default_rng(4)
+    start = lambda: "".join(map(chr, rng.integers(33, 127, 9 * quality_model.PIECE)))
+    phrase = "a phrase that only the ends of these made-up texts have in common"
+    assert phrase.encode() in quality_model._dictionary([start() + phrase * 5 for _ in range(40)], 20_000)
