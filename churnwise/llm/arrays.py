@@ -45,10 +45,13 @@ def text_chunks(column: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[tuple[in
         row = end
 
 
-def word_spans(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Start, end and text number of every word; a word never runs over a text's end."""
+def word_spans(data: np.ndarray, bounds: np.ndarray, between: np.ndarray = IS_SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start, end and text number of every word; a word never runs over a text's end.
+
+    ``between`` marks the bytes that are no part of words.
+    """
     inside = np.zeros(len(data) + 1, bool)
-    inside[:-1] = ~IS_SPACE[data]
+    inside[:-1] = ~between[data]
     starts = inside[:-1].copy()
     starts[1:] &= ~inside[:-2]
     first = bounds[:-1][bounds[:-1] < len(data)]
@@ -80,6 +83,26 @@ def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
     return mix((total[ends] - total[starts]) * down[starts] + (ends - starts).astype(np.uint64))
 
 
+def hashed_words(data: np.ndarray, bounds: np.ndarray, between: np.ndarray = IS_SPACE,
+                 limit: int = CHUNK_BYTES) -> tuple[np.ndarray, np.ndarray]:
+    """Hash and text number of every word.
+
+    Works in pieces of about ``limit`` bytes, cut between words, so a very long text
+    needs no large temporary arrays.
+    """
+    found, at = [(np.zeros(0, np.uint64), np.zeros(0, np.int64))], 0
+    while at < len(data):
+        end = min(at + limit, len(data))
+        while end < len(data) and not between[data[end]]:
+            gap = np.flatnonzero(between[data[end:end + limit]])
+            end = end + int(gap[0]) if len(gap) else min(end + limit, len(data))
+        piece = data[at:end]
+        starts, ends, text = word_spans(piece, np.clip(bounds - at, 0, end - at), between)
+        found.append((word_hashes(piece, starts, ends), text))
+        at = end
+    return np.concatenate([h for h, _ in found]), np.concatenate([t for _, t in found])
+
+
 def window_hashes(words: np.ndarray, text: np.ndarray, size: int, seed: int = 0) -> tuple[np.ndarray, np.ndarray]:
     """Hash of every run of ``size`` words within one text, and the number of its first word."""
     n = len(words) - size + 1

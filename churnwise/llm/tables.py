@@ -24,6 +24,16 @@ def read_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/labels.parquet")
 
 
+def read_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test items that must not occur in training text: item_id, text."""
+    return spark.read.parquet(f"{data_dir.rstrip('/')}/benchmark.parquet")
+
+
+def read_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Embedding vectors: vec_id, embedding, label."""
+    return spark.read.parquet(f"{data_dir.rstrip('/')}/embeddings.parquet")
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to its own new folder on shared storage and continue from there.
 
