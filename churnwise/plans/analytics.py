@@ -15,7 +15,7 @@ from churnwise.plans.cleaning import PREPARE_TRANSACTIONS_SQL
 from churnwise.plans.customers import LABELLED_SQL_PREFIX, customer_matrix, matrix_with_cadence
 from churnwise.plans.profiling import STANDARD_VIEW_CTE, standard_view
 from churnwise.session import output_path
-from churnwise.sources.sinks import write_table
+from churnwise.sources.sinks import write_and_reload
 from churnwise.sources.tables import read_cadence_policy, read_invoice_lines
 
 CORRELATION_COLUMNS = ["recency", "frequency", "lifetime_spend", "total_line_items", "aov", "tenure_days",
@@ -294,8 +294,7 @@ def churn_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     for p in parts[1:]:
         stacked = stacked.unionByName(p)
     path = output_path(spark, data_dir, "backtest_matrices")
-    write_table(stacked, path, partition_by=["snapshot"])
-    stored = spark.read.parquet(path)
+    stored = write_and_reload(stacked, path, partition_by=["snapshot"])
     return (stored.groupBy("j", "snapshot_at")
                   .agg(F.count(F.lit(1)).alias("customers"), F.sum("is_churned").cast("bigint").alias("churned"),
                        F.avg("recency").alias("mean_recency"), F.avg("frequency").alias("mean_frequency"),

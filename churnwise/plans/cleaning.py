@@ -10,7 +10,7 @@ from churnwise.operators.expand import expand_copies
 from churnwise.schemas import CLEAN_LINE_COLUMNS, CLEAN_LINES, INVOICE_LINE_COLUMNS
 from churnwise.session import output_path
 from churnwise.sources.paths import files_fingerprint, path_exists
-from churnwise.sources.sinks import record_metrics, write_and_reload
+from churnwise.sources.sinks import read_table, record_metrics, write_and_reload
 from churnwise.sources.tables import read_invoice_lines, read_segment_lookup
 
 # DuckDB reference for the cleaning rules over tables named {source} and {lookup}.
@@ -155,7 +155,7 @@ def prepare_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     raw, lookup = read_invoice_lines(spark, data_dir), read_segment_lookup(spark, data_dir)
     out = output_path(spark, data_dir, f"cleaned-{files_fingerprint(spark, raw, lookup)}")
     if path_exists(spark, f"{out}/metrics"):
-        return spark.read.schema(CLEAN_LINES).parquet(f"{out}/clean_lines")
+        return read_table(spark, f"{out}/clean_lines", CLEAN_LINES)
     return run_cleaning(spark, raw, lookup, out)
 
 

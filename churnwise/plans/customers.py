@@ -15,7 +15,7 @@ from churnwise.plans.cleaning import PREPARE_TRANSACTIONS_SQL, prepared
 from churnwise.plans.segmentation import fit_segments, renumber_by_cadence
 from churnwise.session import output_path
 from churnwise.sources.paths import files_fingerprint, path_exists
-from churnwise.sources.sinks import record_metrics, write_and_reload
+from churnwise.sources.sinks import current_version, read_table, record_metrics, write_and_reload
 from churnwise.sources.tables import read_cadence_policy, read_invoice_lines
 
 # DuckDB reference: snapshot, history and the per-customer features over a
@@ -170,7 +170,7 @@ def customer_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     clean, policy = prepared(spark, data_dir), read_cadence_policy(spark, data_dir)
     out = output_path(spark, data_dir, f"matrix-{files_fingerprint(spark, clean, policy)}")
     if path_exists(spark, f"{out}/metrics"):
-        return spark.read.parquet(f"{out}/customer_matrix")
+        return read_table(spark, f"{out}/customer_matrix")
     return build_customer_matrix(spark, clean, policy, out)
 
 
@@ -184,8 +184,8 @@ def leak_free_customer_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     raw, policy = read_invoice_lines(spark, data_dir), read_cadence_policy(spark, data_dir)
     snapshot = FE.snapshot_of(prepared(spark, data_dir))
     out = output_path(spark, data_dir, f"leak-free-{files_fingerprint(spark, raw, policy)}")
-    if path_exists(spark, f"{out}/customer_matrix/_SUCCESS"):
-        return spark.read.parquet(f"{out}/customer_matrix")
+    if current_version(spark, f"{out}/customer_matrix"):
+        return read_table(spark, f"{out}/customer_matrix")
     lines = write_and_reload(C.clean_lines(raw, learn_until=snapshot), f"{out}/clean_lines")
     past = FE.history(lines, snapshot)
     fitted = fit_segments(spark, C.drop_net_returned_pairs(past), out, job="leak_free_customer_matrix")

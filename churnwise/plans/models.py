@@ -25,8 +25,7 @@ from churnwise.operators import models as M
 from churnwise.operators.sampling import hash_rank
 from churnwise.plans.customers import customer_matrix, prepared
 from churnwise.session import output_path
-from churnwise.sources.paths import path_exists
-from churnwise.sources.sinks import record_metrics, save_model, write_and_reload, write_table
+from churnwise.sources.sinks import current_version, read_table, record_metrics, save_model, write_and_reload, write_table
 from churnwise.sources.tables import read_cadence_policy
 
 SEED = 42
@@ -109,9 +108,9 @@ class TrainingRun:
 
     def split(self) -> DataFrame:
         path = self._p("split")
-        if not path_exists(self.spark, f"{path}/_SUCCESS"):
+        if not current_version(self.spark, path):
             write_table(stratified_split(self.cm).select(M.ID, M.LABEL, "split"), path)
-        return self.spark.read.parquet(path)
+        return read_table(self.spark, path)
 
     def _rows(self, split: str) -> DataFrame:
         ids = self.split().filter(F.col("split") == split).select(M.ID)
@@ -120,9 +119,9 @@ class TrainingRun:
     def family(self, family: str) -> dict:
         """Tune, refit, score and save one family unless already stored."""
         done = self._p(family, "summary")
-        if not path_exists(self.spark, f"{done}/_SUCCESS"):
+        if not current_version(self.spark, done):
             self.train([family])
-        return self.spark.read.parquet(done).first().asDict()
+        return read_table(self.spark, done).first().asDict()
 
     def train(self, families: list[str] = M.FAMILIES) -> None:
         """Cross-validate every (candidate, fold) of the families not stored yet,
@@ -130,7 +129,7 @@ class TrainingRun:
 
         Imputation, scaling and class weights are fitted again on each fold's training part.
         """
-        todo = [f for f in families if not path_exists(self.spark, self._p(f, "summary", "_SUCCESS"))]
+        todo = [f for f in families if not current_version(self.spark, self._p(f, "summary"))]
         if not todo:
             return
         train = sized(assign_folds(self._rows("train"))).cache()
@@ -263,11 +262,11 @@ class TrainingRun:
 
     def table(self, family: str, name: str) -> DataFrame:
         self.family(family)
-        return self.spark.read.parquet(self._p(family, name))
+        return read_table(self.spark, self._p(family, name))
 
     def model(self, family: str) -> PipelineModel:
         self.family(family)
-        return PipelineModel.load(self._p(family, "model"))
+        return PipelineModel.load(current_version(self.spark, self._p(family, "model")))
 
 
 def score(model: PipelineModel, rows: DataFrame) -> DataFrame:
@@ -432,9 +431,7 @@ def save_and_reload_models(spark: SparkSession, data_dir: str) -> DataFrame:
     for family in M.FAMILIES:
         fitted = run.table(family, "scores")  # as scored when the model was fitted
         model = run.model(family)
-        path = output_path(spark, data_dir, "saved_models", family)
-        save_model(model, path, spark)
-        reloaded = PipelineModel.load(path)
+        reloaded = PipelineModel.load(save_model(model, output_path(spark, data_dir, "saved_models", family), spark))
         a = fitted.select(M.ID, F.col("probability").alias("p1"), F.col("prediction").alias("c1"))
         b = score(reloaded, test).select(M.ID, F.col("probability").alias("p2"), F.col("prediction").alias("c2"))
         cmp = a.join(b, M.ID).agg(F.count(F.lit(1)).alias("n"), F.max(F.abs(F.col("p1") - F.col("p2"))).alias("d"),

@@ -10,8 +10,8 @@ from churnwise.operators import features as FE
 from churnwise.operators import intervals as I
 from churnwise.plans.cleaning import PREPARE_TRANSACTIONS_SQL, prepared
 from churnwise.session import output_path
-from churnwise.sources.paths import files_fingerprint, path_exists
-from churnwise.sources.sinks import write_and_reload
+from churnwise.sources.paths import files_fingerprint
+from churnwise.sources.sinks import current_version, read_table, write_and_reload
 from churnwise.sources.tables import read_cadence_policy
 
 COHORT_RETENTION_SQL = f"""
@@ -64,8 +64,8 @@ def retention_watchlist(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     clean, policy = prepared(spark, data_dir), read_cadence_policy(spark, data_dir)
     out = output_path(spark, data_dir, f"watchlist-{files_fingerprint(spark, clean, policy)}")
-    if path_exists(spark, f"{out}/_SUCCESS"):
-        return spark.read.parquet(out)
+    if current_version(spark, out):
+        return read_table(spark, out)
     today = FE.latest_invoice_date(clean)
     last = clean.filter("quantity > 0").groupBy("customer_id").agg(F.max("invoice_date").alias("last_purchase"))
     listed = (FE.customer_features(clean, today, policy, keep_cadence=True).filter("cluster_median_delta > 1")
@@ -85,14 +85,14 @@ def relabel_with_measured_cadence(spark: SparkSession, data_dir: str) -> DataFra
     """
     clean, policy = prepared(spark, data_dir), read_cadence_policy(spark, data_dir)
     out = output_path(spark, data_dir, f"measured-{files_fingerprint(spark, clean)}")
-    if not path_exists(spark, f"{out}/customer_matrix/_SUCCESS"):
+    if not current_version(spark, f"{out}/customer_matrix"):
         found = I.cadence_policy_from(I.interval_stats(clean)).select("cluster", "median_days", "window_days")
         found = write_and_reload(found, f"{out}/cadence_policy")
         write_and_reload(FE.customer_matrix(clean, FE.snapshot_of(clean), found, keep_cadence=True), f"{out}/customer_matrix")
-    measured = F.broadcast(spark.read.parquet(f"{out}/cadence_policy").select(  # one row per segment
+    measured = F.broadcast(read_table(spark, f"{out}/cadence_policy").select(  # one row per segment
         F.col("cluster").alias("dominant_cluster"), "median_days"))
     before = FE.churn_labels(clean, FE.snapshot_of(clean), policy).select(
         "customer_id", F.col("is_churned").alias("previous_is_churned"))
-    return (spark.read.parquet(f"{out}/customer_matrix").join(measured, "dominant_cluster", "left").join(before, "customer_id")
+    return (read_table(spark, f"{out}/customer_matrix").join(measured, "dominant_cluster", "left").join(before, "customer_id")
             .select("customer_id", "dominant_cluster", F.coalesce("median_days", F.lit(FE.FALLBACK_MEDIAN_DAYS)).alias("median_days"),
                     "window_days", "cluster_median_delta", "is_churned", "previous_is_churned"))

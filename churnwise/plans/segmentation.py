@@ -15,8 +15,8 @@ from churnwise.plans.cleaning import PREPARE_TRANSACTIONS_SQL, prepared, run_cle
 from churnwise.plans.extracts import merge_late_lines
 from churnwise.schemas import CLEAN_LINE_COLUMNS
 from churnwise.session import output_path
-from churnwise.sources.paths import files_fingerprint, path_exists
-from churnwise.sources.sinks import record_metrics, save_model, write_and_reload, write_table
+from churnwise.sources.paths import files_fingerprint
+from churnwise.sources.sinks import current_version, read_table, record_metrics, save_model, write_and_reload, write_table
 from churnwise.sources.tables import read_cadence_policy, read_invoice_lines, read_segment_lookup
 
 _PROFILE_CTES = f"""
@@ -135,7 +135,7 @@ def _scaled(spark: SparkSession, profiles: DataFrame, out_dir: str | None) -> Da
     stats_df = G.scaler_stats(profiles)
     if out_dir:
         write_table(stats_df, f"{out_dir}/product_scaler")
-        stats_df = spark.read.parquet(f"{out_dir}/product_scaler")
+        stats_df = read_table(spark, f"{out_dir}/product_scaler")
     return G.scale_products(profiles, stats_df.first().asDict())
 
 
@@ -177,8 +177,8 @@ def segment_products(spark: SparkSession, data_dir: str) -> DataFrame:
     The fit is stored with its scaler and model and read again while the log is unchanged.
     """
     out = fit_path(spark, data_dir)
-    if path_exists(spark, f"{out}/segment_lookup/_SUCCESS"):
-        return spark.read.parquet(f"{out}/segment_lookup")
+    if current_version(spark, f"{out}/segment_lookup"):
+        return read_table(spark, f"{out}/segment_lookup")
     return fit_segments(spark, segmentation_input(spark, data_dir), out)
 
 
@@ -205,8 +205,8 @@ def segment_cadence_renumbered(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     lookup, policy = segment_products(spark, data_dir), read_cadence_policy(spark, data_dir)
     out = f"{fit_path(spark, data_dir)}/renumbered-{files_fingerprint(spark, policy)}"
-    if path_exists(spark, f"{out}/segment_lookup/_SUCCESS"):
-        return spark.read.parquet(f"{out}/segment_lookup")
+    if current_version(spark, f"{out}/segment_lookup"):
+        return read_table(spark, f"{out}/segment_lookup")
     ids = write_and_reload(renumber_by_cadence(prepared(spark, data_dir), lookup, policy), f"{out}/segment_ids")
     renumbered = lookup.select("stock_code", F.col("cluster").alias("fitted_cluster")).join(F.broadcast(ids), "fitted_cluster")
     return write_and_reload(renumbered.select("stock_code", *ids.columns), f"{out}/segment_lookup")
@@ -214,8 +214,8 @@ def segment_cadence_renumbered(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def place_in_saved_segments(spark: SparkSession, profiles: DataFrame, fit_dir: str) -> DataFrame:
     """Scale product profiles and find their segment with a stored scaler and model, without refitting."""
-    stats = spark.read.parquet(f"{fit_dir}/product_scaler").first().asDict()
-    return G.assign(KMeansModel.load(f"{fit_dir}/segment_model"), G.scale_products(profiles, stats))
+    stats = read_table(spark, f"{fit_dir}/product_scaler").first().asDict()
+    return G.assign(KMeansModel.load(current_version(spark, f"{fit_dir}/segment_model")), G.scale_products(profiles, stats))
 
 
 def resegment_with_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -223,8 +223,8 @@ def resegment_with_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
     saved, grown = segment_products(spark, data_dir), merge_late_lines(spark, data_dir)
     fit = fit_path(spark, data_dir)
     out = f"{fit}/grown-{files_fingerprint(spark, grown)}"
-    if path_exists(spark, f"{out}/segment_lookup/_SUCCESS"):
-        return spark.read.parquet(f"{out}/segment_lookup")
+    if current_version(spark, f"{out}/segment_lookup"):
+        return read_table(spark, f"{out}/segment_lookup")
     clean = run_cleaning(spark, grown, None, out, job="resegment_with_saved_model").drop("cluster")
     placed = place_in_saved_segments(spark, G.product_profiles(C.drop_net_returned_pairs(clean)), fit)
     both = placed.select("stock_code", "z_quantity", "z_price", "cluster").join(

@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 
 from churnwise import schemas
 from churnwise.sources.paths import path_exists
-from churnwise.sources.sinks import write_table
+from churnwise.sources.sinks import current_version, write_table
 
 TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss"
 _EMPTY_MARK = "\u0000empty\u0000"
@@ -26,15 +26,17 @@ _OPTIONS = {"header": "true", "quote": '"', "escape": '"', "timestampNTZFormat":
 
 
 def write_transactions_csv(df: DataFrame, path: str) -> None:
-    """Write the clean table as headered CSV files, replacing any earlier folder."""
+    """Write the clean table as headered CSV files, as the new version of the table at ``path``."""
     write_table(df, path, fmt="csv", options=_OPTIONS)
 
 
 def read_transactions_csv(spark: SparkSession, path: str, schema=schemas.CLEAN_LINES) -> DataFrame:
     """Read headered CSV files with the declared columns and types.
 
+    ``path`` is where ``write_transactions_csv`` wrote, or any folder or file of such CSV.
     A missing path fails instead of giving an empty table.
     """
+    path = current_version(spark, path) or path
     if not path_exists(spark, path):
         raise FileNotFoundError(f"no transaction table at {path}")
     raw = (spark.read.schema(schema).options(**{**_OPTIONS, "emptyValue": _EMPTY_MARK})

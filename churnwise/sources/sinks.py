@@ -1,15 +1,24 @@
-"""Writers: tables replaced atomically per job, and an append-only metrics log."""
+"""Writers: tables and models in versions, and an append-only metrics log.
+
+Every write goes to a folder of its own.  Once it is complete, an empty file beside the
+folder, whose name holds the folder's, makes it the current version.  A write that fails
+midway leaves the earlier version current, and a retry simply writes the next one.  Nothing is
+ever removed: results read from an earlier version stay readable.
+"""
 
 from __future__ import annotations
 
 import datetime as dt
+import re
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-
-OWNED_MARKER = "_churnwise_output"
+READY = "_ready-"
+VERSION = re.compile(r"v\d{8}-[0-9a-f]{12}")
 
 
 def _fs(spark: SparkSession, path: str):
@@ -18,43 +27,62 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
-def claim_for_replacement(spark: SparkSession, path: str) -> None:
-    """Allow replacing ``path`` only if it is absent or was written by this library.
-
-    Every replacing write leaves a marker file in its folder; a folder without
-    it (data the library did not write) is never removed.
-    """
+def _names(spark: SparkSession, path: str) -> list[str]:
     fs, p = _fs(spark, path)
-    if fs.exists(p) and not fs.exists(_fs(spark, f"{path}/{OWNED_MARKER}")[1]):
-        raise FileExistsError(f"{path} exists and was not written by churnwise; refusing to replace it")
+    return sorted(f.getPath().getName() for f in fs.listStatus(p)) if fs.exists(p) else []
 
 
-def mark_owned(spark: SparkSession, path: str) -> None:
-    fs, p = _fs(spark, f"{path}/{OWNED_MARKER}")
-    fs.create(p, True).close()
+def current_version(spark: SparkSession, path: str) -> str | None:
+    """Folder of the newest complete version stored at ``path``; none if there is no complete one."""
+    ready = [n.removeprefix(READY) for n in _names(spark, path) if n.startswith(READY)]
+    return f"{path.rstrip('/')}/{ready[-1]}" if ready else None
+
+
+@contextmanager
+def new_version(spark: SparkSession, path: str) -> Iterator[str]:
+    """A folder to write the next version to; it becomes current if the block ends without an error.
+
+    A folder that holds anything but versions belongs to someone else and is refused.
+    """
+    names = _names(spark, path)
+    foreign = [n for n in names if not VERSION.fullmatch(n.removeprefix(READY))]
+    if foreign:
+        raise FileExistsError(f"{path} holds {foreign[0]}, which churnwise did not write; choose another folder")
+    last = max((int(n.removeprefix(READY)[1:9]) for n in names), default=0)
+    version = f"v{last + 1:08d}-{uuid.uuid4().hex[:12]}"
+    yield f"{path.rstrip('/')}/{version}"
+    fs, p = _fs(spark, f"{path.rstrip('/')}/{READY}{version}")
+    fs.create(p, False).close()
 
 
 def write_table(df: DataFrame, path: str, fmt: str = "parquet",
-                partition_by: list[str] | None = None, options: dict | None = None) -> None:
-    """Write ``df`` to ``path``, replacing an earlier table this library wrote there."""
-    spark = df.sparkSession
-    claim_for_replacement(spark, path)
-    writer = df.write.mode("overwrite").format(fmt)
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    if fmt == "csv":
-        writer = writer.option("header", True)
-    if options:
-        writer = writer.options(**options)
-    writer.save(path)
-    mark_owned(spark, path)
-
-
-def save_model(model, path: str, spark: SparkSession) -> None:
-    """Save a Spark ML model or pipeline, replacing one this library saved there."""
-    claim_for_replacement(spark, path)
-    model.write().overwrite().save(path)
-    mark_owned(spark, path)
+                partition_by: list[str] | None = None, options: dict | None = None) -> str:
+    """Write ``df`` as the new current version of the table at ``path``; returns the version's folder."""
+    with new_version(df.sparkSession, path) as folder:
+        writer = df.write.format(fmt)
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        if fmt == "csv":
+            writer = writer.option("header", True)
+        if options:
+            writer = writer.options(**options)
+        writer.save(folder)
+    return folder
+
+
+def read_table(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
+    """The current version of the table at ``path``."""
+    folder = current_version(spark, path)
+    if folder is None:
+        raise FileNotFoundError(f"no complete table at {path}")
+    return (spark.read.schema(schema) if schema else spark.read).parquet(folder)
+
+
+def save_model(model, path: str, spark: SparkSession) -> str:
+    """Save a Spark ML model or pipeline as the new current version at ``path``; returns the version's folder."""
+    with new_version(spark, path) as folder:
+        model.save(folder)
+    return folder
 
 
 def write_and_reload(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
@@ -63,9 +91,9 @@ def write_and_reload(df: DataFrame, path: str, partition_by: list[str] | None =
     Reading back cuts the lineage: later stages, retries after a lost executor
     and other jobs start from the stored table instead of recomputing it.
     """
-    write_table(df, path, partition_by=partition_by)
-    return df.sparkSession.read.schema(df.schema).parquet(path) if not partition_by \
-        else df.sparkSession.read.parquet(path)
+    folder = write_table(df, path, partition_by=partition_by)
+    return df.sparkSession.read.schema(df.schema).parquet(folder) if not partition_by \
+        else df.sparkSession.read.parquet(folder)
 
 
 METRIC_SCHEMA = T.StructType([

@@ -249,21 +249,6 @@ def test_lift_by_decile_properties(spark):
         assert g["churn_rate"].iloc[0] > g["churn_rate"].iloc[-1]
 
 
-def test_writers_never_replace_folders_they_did_not_write(spark, tmp_path):
-    from churnwise.sources.sinks import write_table
-    foreign = tmp_path / "someone_elses_data"
-    foreign.mkdir()
-    (foreign / "keep.txt").write_text("not ours")
-    df = spark.createDataFrame([(1,)], "x int")
-    with pytest.raises(FileExistsError):
-        write_table(df, str(foreign))
-    assert (foreign / "keep.txt").read_text() == "not ours"
-    ours = str(tmp_path / "ours")
-    write_table(df, ours)
-    write_table(spark.createDataFrame([(2,)], "x int"), ours)
-    assert [r.x for r in spark.read.parquet(ours).collect()] == [2]
-
-
 def test_exact_quantiles_equal_sorted_values(spark):
     rng = np.random.default_rng(5)
     groups = {"smooth": rng.normal(size=3001), "tied": rng.integers(0, 4, 2000).astype(float),
