@@ -87,18 +87,21 @@ def equal_width_histogram(df: DataFrame, measure_col: str, value_col: str, bins:
                 .withColumn("_bins", nbins[F.col(measure_col)])
                 .withColumn("_w", (F.col("_hi") - F.col("_lo")) / F.col("_bins")))
     ranges = F.broadcast(ranges)  # one row per measure
-    binned = (df.filter(F.col(value_col).isNotNull()).join(ranges, measure_col)
-                .withColumn("bin", F.when(F.col("_w") > 0, F.least(
-                    F.floor((F.col(value_col) - F.col("_lo")) / F.col("_w")).cast("int") + 1,
-                    F.col("_bins"))).otherwise(1))
+    x, lower_edge = F.col(value_col), lambda b: F.col("_lo") + (b - 1) * F.col("_w")
+    near = F.least(F.floor((x - F.col("_lo")) / F.col("_w")).cast("int") + 1, F.col("_bins"))
+    # the quotient may be rounded over an edge: the edges as reported decide
+    settled = (F.when(x < lower_edge(near), near - 1)
+                .when((near < F.col("_bins")) & (x >= lower_edge(near + 1)), near + 1).otherwise(near))
+    binned = (df.filter(x.isNotNull()).join(ranges, measure_col)
+                .withColumn("bin", F.when(F.col("_w") > 0, settled).otherwise(1))
                 .groupBy(*group_cols, measure_col, "bin").agg(F.count(F.lit(1)).alias(count_name)))
     groups = df.select(*group_cols, measure_col).distinct()
     frame = (groups.join(ranges, measure_col)
                    .withColumn("bin", F.explode(F.sequence(F.lit(1), F.col("_bins"))))
-                   .withColumn("lower", F.when(F.col("_w") > 0, F.col("_lo") + (F.col("bin") - 1) * F.col("_w"))
+                   .withColumn("lower", F.when(F.col("_w") > 0, lower_edge(F.col("bin")))
                                .otherwise(F.col("_lo")))
                    .withColumn("upper", F.when(F.col("bin") == F.col("_bins"), F.col("_hi"))
-                               .when(F.col("_w") > 0, F.col("_lo") + F.col("bin") * F.col("_w"))
+                               .when(F.col("_w") > 0, lower_edge(F.col("bin") + 1))
                                .otherwise(F.col("_hi"))))
     return (frame.join(binned, [*group_cols, measure_col, "bin"], "left")
                  .select(*group_cols, measure_col, F.col("bin").cast("int"),

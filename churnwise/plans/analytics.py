@@ -64,17 +64,17 @@ FEATURE_CORRELATIONS_SQL = _correlation_sql()
 RECENCY_HISTOGRAM_SQL = _M + f"""
 , r AS (SELECT CAST(min(recency) AS DOUBLE) AS lo, CAST(max(recency) AS DOUBLE) AS hi,
                (max(recency) - min(recency)) / {RECENCY_BINS}.0 AS w FROM m),
-binned AS (
-  SELECT m.is_churned, CASE WHEN r.w > 0 THEN least(CAST(floor((m.recency - r.lo) / r.w) AS INTEGER) + 1,
-                                                   {RECENCY_BINS}) ELSE 1 END AS bin
-  FROM m, r
-), counts AS (SELECT is_churned, bin, count(*) AS n FROM binned GROUP BY 1, 2),
-frame AS (SELECT DISTINCT m.is_churned, CAST(b.range AS INTEGER) AS bin FROM m, range(1, {RECENCY_BINS + 1}) b)
-SELECT f.is_churned, f.bin,
-       CASE WHEN r.w > 0 THEN r.lo + (f.bin - 1) * r.w ELSE r.lo END AS lower,
-       CASE WHEN f.bin = {RECENCY_BINS} THEN r.hi WHEN r.w > 0 THEN r.lo + f.bin * r.w ELSE r.hi END AS upper,
-       CAST(coalesce(c.n, 0) AS BIGINT) AS customers
-FROM frame f CROSS JOIN r LEFT JOIN counts c ON f.is_churned = c.is_churned AND f.bin = c.bin
+edges AS (
+  SELECT CAST(b.range AS INTEGER) AS bin, r.w, CASE WHEN r.w > 0 THEN r.lo + (b.range - 1) * r.w ELSE r.lo END AS lower,
+         CASE WHEN b.range = {RECENCY_BINS} THEN r.hi WHEN r.w > 0 THEN r.lo + b.range * r.w ELSE r.hi END AS upper
+  FROM r, range(1, {RECENCY_BINS + 1}) b
+), counts AS (
+  SELECT m.is_churned, e.bin, count(*) AS n FROM m JOIN edges e
+    ON CASE WHEN e.w > 0 THEN m.recency >= e.lower AND (m.recency < e.upper OR e.bin = {RECENCY_BINS}) ELSE e.bin = 1 END
+  GROUP BY 1, 2
+), labels AS (SELECT DISTINCT is_churned FROM m)
+SELECT l.is_churned, e.bin, e.lower, e.upper, CAST(coalesce(c.n, 0) AS BIGINT) AS customers
+FROM labels l CROSS JOIN edges e LEFT JOIN counts c ON l.is_churned = c.is_churned AND e.bin = c.bin
 """
 
 

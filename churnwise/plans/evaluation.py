@@ -59,9 +59,9 @@ d AS (SELECT score, count(*) FILTER (WHERE y = 1) AS pos, count(*) FILTER (WHERE
       FROM scored GROUP BY score),
 c AS (
   SELECT score, pos, neg, sum(pos) OVER (ORDER BY score DESC) AS tp, sum(neg) OVER (ORDER BY score DESC) AS fp,
-         lead(pos) OVER (ORDER BY score DESC) AS npos, lead(neg) OVER (ORDER BY score DESC) AS nneg
+         row_number() OVER (ORDER BY score DESC) AS idx, lead(pos) OVER (ORDER BY score DESC) AS npos, lead(neg) OVER (ORDER BY score DESC) AS nneg
   FROM d
-), kept AS (SELECT * FROM c WHERE npos IS NULL OR NOT (pos = npos AND neg = nneg)),
+), kept AS (SELECT * FROM c WHERE idx = 1 OR npos IS NULL OR NOT (pos = npos AND neg = nneg)),
 pts AS (
   SELECT 'infinity'::DOUBLE AS threshold, 0.0::DOUBLE AS fpr, 0.0::DOUBLE AS tpr
   UNION ALL SELECT score, CAST(fp AS DOUBLE) / tot.n, CAST(tp AS DOUBLE) / tot.p FROM kept, tot

@@ -98,17 +98,18 @@ def _histogram_sql() -> str:
 long AS ({longs}),
 r AS (SELECT measure, any_value(bins) AS bins, min(x) AS lo, max(x) AS hi, (max(x) - min(x)) / any_value(bins) AS w
       FROM long GROUP BY measure),
-binned AS (
-  SELECT l.measure, CASE WHEN r.w > 0 THEN least(CAST(floor((l.x - r.lo) / r.w) AS INTEGER) + 1, r.bins) ELSE 1 END
-           AS bin
-  FROM long l JOIN r ON l.measure = r.measure
-), counts AS (SELECT measure, bin, count(*) AS n FROM binned GROUP BY 1, 2),
-frame AS (SELECT r.*, CAST(b.range AS INTEGER) AS bin FROM r, range(1, 51) b WHERE b.range <= r.bins)
-SELECT f.measure, f.bin,
-       CASE WHEN f.w > 0 THEN f.lo + (f.bin - 1) * f.w ELSE f.lo END AS lower,
-       CASE WHEN f.bin = f.bins THEN f.hi WHEN f.w > 0 THEN f.lo + f.bin * f.w ELSE f.hi END AS upper,
-       CAST(coalesce(c.n, 0) AS BIGINT) AS products
-FROM frame f LEFT JOIN counts c ON f.measure = c.measure AND f.bin = c.bin
+edges AS (
+  SELECT r.measure, r.bins, r.w, CAST(b.range AS INTEGER) AS bin,
+         CASE WHEN r.w > 0 THEN r.lo + (b.range - 1) * r.w ELSE r.lo END AS lower,
+         CASE WHEN b.range = r.bins THEN r.hi WHEN r.w > 0 THEN r.lo + b.range * r.w ELSE r.hi END AS upper
+  FROM r, range(1, 51) b WHERE b.range <= r.bins
+), counts AS (
+  SELECT e.measure, e.bin, count(*) AS n FROM long l JOIN edges e
+    ON l.measure = e.measure AND CASE WHEN e.w > 0 THEN l.x >= e.lower AND (l.x < e.upper OR e.bin = e.bins) ELSE e.bin = 1 END
+  GROUP BY 1, 2
+)
+SELECT e.measure, e.bin, e.lower, e.upper, CAST(coalesce(c.n, 0) AS BIGINT) AS products
+FROM edges e LEFT JOIN counts c ON e.measure = c.measure AND e.bin = c.bin
 """
 
 

@@ -279,3 +279,21 @@ def test_kmeans_fits_recover_planted_groups_and_their_scores(spark):
         assert scores["inertia"] == pytest.approx(((xy - means[labels]) ** 2).sum())
         assert scores["silhouette"] == pytest.approx(brute_silhouette(xy, labels), abs=1e-9)
     assert len(set(zip(planted, labels))) == 4
+
+
+def test_roc_curve_keeps_the_first_score(spark):
+    rows = [(0.9, 1), (0.8, 1), (0.7, 1), (0.6, 0), (0.5, 1)]
+    out = E.roc_curve(spark.createDataFrame(rows, "score double, label int")).orderBy("point_no").collect()
+    assert [r["threshold"] for r in out] == [float("inf"), 0.9, 0.7, 0.6, 0.5]
+    assert [r["tpr"] for r in out] == [0, 0.25, 0.75, 0.75, 1]
+
+
+def test_values_lie_inside_their_histogram_bins(spark):
+    rows = [("whole", float(v)) for v in range(45)] + [("tenths", v / 10) for v in range(31)] + [("same", 2.0)] * 3
+    bins = {"whole": 40, "tenths": 30, "same": 4}
+    out = S.equal_width_histogram(spark.createDataFrame(rows, "m string, x double"), "m", "x", bins).collect()
+    assert len(out) == sum(bins.values())
+    for r in out:
+        last = r["bin"] == bins[r["m"]]
+        inside = sum(m == r["m"] and r["lower"] <= x and (x < r["upper"] or last) for m, x in rows)
+        assert r["count"] == (inside if r["m"] != "same" else 3 * (r["bin"] == 1)), r
