@@ -135,7 +135,13 @@ def attach_cluster(tx: DataFrame, lookup: DataFrame) -> DataFrame:
               .drop("_segment"))
 
 
-def clean_lines(raw: DataFrame, lookup: DataFrame | None = None, learn_until: dt.datetime | None = None) -> DataFrame:
+def customer_lines(raw: DataFrame) -> DataFrame:
+    """Lines of known customers with real product codes, text normalised: what the later rules work on."""
+    return drop_admin_codes(normalize_text(drop_anonymous(typed_lines(raw))))
+
+
+def clean_lines(raw: DataFrame, lookup: DataFrame | None = None, learn_until: dt.datetime | None = None,
+                prices: DataFrame | None = None) -> DataFrame:
     """The full cleaning rule set, in order.
 
     1 drop anonymous, 2-3 normalise text, 4 drop admin codes, 5 de-duplicate,
@@ -150,10 +156,11 @@ def clean_lines(raw: DataFrame, lookup: DataFrame | None = None, learn_until: dt
     take the mean of their code.  Negative prices never survive step 7.
 
     With ``learn_until``, mean prices come from lines up to that time only, also where
-    they repair later lines; a code without an earlier price repairs none.
+    they repair later lines; a code without an earlier price repairs none.  With ``prices``
+    (stock_code, fill_price) they are taken from there, for a log that holds some customers only.
     """
     cols = list(INVOICE_LINE_COLUMNS)
-    tx = drop_admin_codes(normalize_text(drop_anonymous(typed_lines(raw))))
+    tx = customer_lines(raw)
     # (a null code never passes the admin-code test; saying so here matches the
     # filter the planner infers for the mean branch's join, keeping both equal)
     priced = (tx.filter((F.col("price") > 0) & F.col("stock_code").isNotNull())
@@ -163,7 +170,7 @@ def clean_lines(raw: DataFrame, lookup: DataFrame | None = None, learn_until: dt
     known = F.col("_extreme").isNotNull()
     if learn_until is not None:
         known = known & (F.col("invoice_date") <= ntz_literal(learn_until))
-    fill = priced.groupBy("stock_code").agg(F.avg(F.when(known, F.col("price"))).alias("fill_price"))
+    fill = prices or priced.groupBy("stock_code").agg(F.avg(F.when(known, F.col("price"))).alias("fill_price"))
     repaired = (dedupe_lines(tx.filter(needs_price()))
                   .join(fill, "stock_code")
                   .withColumn("price", F.col("fill_price"))
