@@ -36,7 +36,6 @@ from churnwise.operators.joint_fits import (
     LogisticFit,
     Preparation,
     fit_boosted,
-    fit_boosted_apart,
     fit_logistics,
     leaves,
     quantile_cuts,
@@ -270,8 +269,7 @@ class JointRows:
         return fit_logistics(self.shards, self.prepared, fits, self.width)
 
     def boosted(self, fits: list[BoostedFit], rounds: int) -> list[BoostedFit]:
-        grow = fit_boosted_apart if self.shards.getNumPartitions() == 1 else fit_boosted
-        return grow(self.shards, self.prepared, fits, self.cuts, rounds)
+        return fit_boosted(self.shards, self.prepared, fits, self.cuts, rounds)
 
 
 def preprocessing(numeric: list[str], categorical: list[str], weight_mode: str) -> list:

@@ -41,10 +41,10 @@ def fits():
     return [J.BoostedFit(0.1, 2, 0), J.BoostedFit(0.3, 3, J.ALL)]
 
 
-def test_boosting_over_many_partitions_equals_boosting_each_fit_in_a_task(spark, data, prepared):
+def test_boosting_does_not_depend_on_partitions(spark, data, prepared):
     spread = J.fit_boosted(shards(spark, data, 3), prepared, fits(), CUTS, 4)
-    apart = J.fit_boosted_apart(shards(spark, data, 1), prepared, fits(), CUTS, 4)
-    for a, b in zip(spread, apart):
+    together = J.fit_boosted(shards(spark, data, 1), prepared, fits(), CUTS, 4)
+    for a, b in zip(spread, together):
         assert len(a.trees) == len(b.trees) == 4
         for s, t in zip(a.trees, b.trees):
             assert s.input.tolist() == t.input.tolist() and s.cut.tolist() == t.cut.tolist()
@@ -53,7 +53,7 @@ def test_boosting_over_many_partitions_equals_boosting_each_fit_in_a_task(spark,
 
 def test_fewer_rounds_are_the_first_trees_and_held_out_rows_are_ranked(spark, data, prepared):
     rows = shards(spark, data, 1)
-    short, long = (J.fit_boosted_apart(rows, prepared, fits()[:1], CUTS, n)[0] for n in (3, 20))
+    short, long = (J.fit_boosted(rows, prepared, fits()[:1], CUTS, n)[0] for n in (3, 20))
     for s, t in zip(short.trees, long.trees):
         assert s.cut.tolist() == t.cut.tolist() and s.value.tolist() == t.value.tolist()
     x, y, fold = data
