@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import re
 from itertools import chain
 
 import numpy as np
@@ -26,6 +27,9 @@ from churnwise.llm.tables import read_documents, stored
 from churnwise.llm.workers import keep_in_worker
 
 TABLE_PAIRS = 1 << 21
+CACHED_CHARS = 1 << 22
+CUT = re.compile(r"(?<=\S) (?=\S)")
+SPANS_SPACE = re.compile(r"\S ")
 
 
 def byte_alphabet() -> dict[str, int]:
@@ -54,6 +58,8 @@ class Tokenizers:
         ids = range(max(len(names), len(pieces)))
         self.names = np.array([f"{k}{mark}" for mark in ("", ",", "|", ";") for k in ids], object)
         self.kinds = len(ids)
+        # no token of either runs on over a space, so both cut in front of every single one
+        self.apart = not any(SPANS_SPACE.search(t.decode(errors="replace")) for t in self.bytes_a + self.bytes_b)
 
     def encode(self, texts: list[str]) -> tuple[list[list[int]], list[list[int]]]:
         return ([e.ids for e in self.a.encode_batch_fast([" " + t for t in texts], add_special_tokens=False)],
@@ -86,17 +92,16 @@ def _written(ids_a, group_a, ids_b, group_b, last_group, tools: Tokenizers) -> n
     return tools.names[code]
 
 
-def _align(texts: list[str | None], tools: Tokenizers) -> list[pa.Array]:
-    """Columns of ``align`` but the first two."""
-    whole = [(" " + t).encode() if t else b"" for t in texts]
+def _align(texts: list[str], tools: Tokenizers) -> tuple[np.ndarray, list[str], Csr]:
+    """Of each text: numbers of tokens, tokens, groups and links; its groups in writing; links by ``a * kinds + b``."""
+    whole = [(" " + t).encode() for t in texts]
     tokens = []
-    for ids, table, sizes in zip(tools.encode([t or "" for t in texts]), (tools.bytes_a, tools.bytes_b), (tools.sizes_a, tools.sizes_b)):
-        counts = np.fromiter(map(len, ids), np.int64, len(ids))
-        tokens.append((ids, counts))
+    for ids, table in zip(tools.encode(texts), (tools.bytes_a, tools.bytes_b)):
+        tokens.append((ids, np.fromiter(map(len, ids), np.int64, len(ids))))
         for k, (found, body) in enumerate(zip(ids, whole)):
-            if body and b"".join(map(table.__getitem__, found)) != body:
+            if b"".join(map(table.__getitem__, found)) != body:
                 whole[k] = b""
-    n_docs, kept = len(texts), np.array([bool(b) for b in whole])
+    kept = np.array(list(map(bool, whole)), bool)
     ids, of = [], []
     for found, counts in tokens:
         ids.append(np.fromiter(chain.from_iterable(x for x, k in zip(found, kept) if k), np.int64, int(counts[kept].sum())))
@@ -107,21 +112,55 @@ def _align(texts: list[str | None], tools: Tokenizers) -> list[pa.Array]:
     of_group = np.zeros(groups, np.int64)
     of_group[group_a] = of_a
 
-    kinds_a, row_a = np.unique(of_a * tools.kinds + ids_a, return_inverse=True)  # ids of each document
+    kinds_a, row_a = np.unique(of_a * tools.kinds + ids_a, return_inverse=True)  # ids of each text
     in_groups = lambda rows, group, height: Csr.of(rows, group, np.ones(len(rows), np.int64), height, groups)
-    links = in_groups(row_a, group_a, len(kinds_a)) @ in_groups(ids_b, group_b, tools.kinds).transposed()
-    of_link, first = np.divmod(kinds_a[links.rows], tools.kinds)
-    ends = pa.array(np.searchsorted(of_link, np.arange(n_docs + 1)).astype(np.int32))
+    linked = in_groups(row_a, group_a, len(kinds_a)) @ in_groups(ids_b, group_b, tools.kinds).transposed()
+    of_link, first = np.divmod(kinds_a[linked.rows], tools.kinds)
+    links = Csr.of(of_link, first * tools.kinds + linked.columns, linked.values, len(texts), tools.kinds**2)
 
     names = _written(ids_a, group_a, ids_b, group_b, np.r_[of_group[1:] != of_group[:-1], True][:groups], tools)
-    n_a, n_b = np.bincount(of_a, minlength=n_docs), np.bincount(of_b, minlength=n_docs)
-    stops = np.cumsum(n_a + n_b)
-    written = ["".join(names[stop - n:stop]) for stop, n in zip(stops.tolist(), (n_a + n_b).tolist())]
-    n_links = np.zeros(n_docs, np.int64)
-    np.add.at(n_links, of_link, links.values)
-    return [pa.array(n_a), pa.array(n_b), pa.array(np.bincount(of_group, minlength=n_docs)), pa.array(n_links),
-            pa.array(written, pa.string()), pa.ListArray.from_arrays(ends, pa.array(first << 32 | links.columns)),
-            pa.ListArray.from_arrays(ends, pa.array(links.values))]
+    size = np.stack([np.bincount(x, minlength=len(texts)) for x in (of_a, of_b, of_group)])
+    stops = np.cumsum(size[0] + size[1])
+    written = ["".join(names[stop - n:stop]) for stop, n in zip(stops.tolist(), (size[0] + size[1]).tolist())]
+    return np.c_[size.T, np.diff(np.r_[0, np.cumsum(links.values)][links.starts])], written, links
+
+
+class Aligner:
+    """Aligns texts from their pieces between single spaces; each distinct piece is aligned once."""
+
+    def __init__(self, tools: Tokenizers):
+        self.tools, self.held = tools, CACHED_CHARS + 1
+
+    def _learn(self, pieces: set[str]) -> None:
+        if self.held > CACHED_CHARS:
+            self.number: dict[str, int] = {}
+            self.sizes, self.written, self.links = _align([], self.tools)
+            self.held = 0
+        new = list(pieces.difference(self.number))
+        sizes, written, links = _align(new, self.tools)
+        self.number.update(zip(new, range(len(self.number), len(self.number) + len(new))))
+        self.sizes, self.links = np.r_[self.sizes, sizes], self.links + links
+        self.written += written
+        self.held += sum(map(len, new))
+
+    def __call__(self, texts: list[str | None]) -> list[pa.Array]:
+        """Columns of ``align`` but the first."""
+        cut = [(CUT.split(t) if self.tools.apart else [t]) if t else [] for t in texts]
+        self._learn(set(chain.from_iterable(cut)))
+        n = np.fromiter(map(len, cut), np.int64, len(cut))
+        of = np.repeat(np.arange(len(cut)), n)
+        piece = np.fromiter(map(self.number.__getitem__, chain.from_iterable(cut)), np.int64, len(of))
+        altered = np.bincount(of, self.sizes[piece, 0] == 0, len(cut)) > 0
+        piece, of = piece[~altered[of]], of[~altered[of]]
+        ends = np.searchsorted(of, np.arange(len(cut) + 1))
+        sizes = np.diff(np.r_[np.zeros((1, 4), np.int64), np.cumsum(self.sizes[piece], axis=0)][ends], axis=0)
+        written = list(map(self.written.__getitem__, piece.tolist()))
+        entry, pair, times = self.links.take(piece)
+        links = Csr.of(of[entry], pair, times, len(cut), self.links.width)
+        first, second = np.divmod(links.columns, self.tools.kinds)
+        starts = pa.array(links.starts.astype(np.int32))
+        return [*map(pa.array, sizes.T), pa.array([";".join(written[a:b]) for a, b in zip(ends[:-1], ends[1:])], pa.string()),
+                pa.ListArray.from_arrays(starts, pa.array(first << 32 | second)), pa.ListArray.from_arrays(starts, pa.array(links.values))]
 
 
 def align(documents: DataFrame, bytes_path: str, pieces_path: str, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -142,12 +181,12 @@ def align(documents: DataFrame, bytes_path: str, pieces_path: str, doc_id: str =
     shared = documents.sparkSession.sparkContext.broadcast(files)
 
     def run(batches):
-        tools = keep_in_worker("two tokenizers", version, lambda: Tokenizers(*shared.value))
+        aligner = keep_in_worker("two tokenizers", version, lambda: Aligner(Tokenizers(*shared.value)))
         for batch in batches:
             for row, _, bounds in text_chunks(batch.column("text")):
                 part = batch.slice(row, len(bounds) - 1)
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id"), *_align(part.column("text").to_pylist(), tools)],
+                    [part.column("doc_id"), *aligner(part.column("text").to_pylist())],
                     ["doc_id", "n_a", "n_b", "n_groups", "n_links", "groups", "pairs", "times"])
 
     docs = documents.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))

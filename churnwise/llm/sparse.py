@@ -25,7 +25,7 @@ class Csr:
         """From single entries in any order; those in the same place add up."""
         place = rows * width + columns
         if (place[1:] < place[:-1]).any():
-            order = np.argsort(place, kind="stable")
+            order = np.argsort(place)
             place, values = place[order], values[order]
         new = np.flatnonzero(np.r_[True, place[1:] != place[:-1]][:len(place)])
         rows, columns = np.divmod(place[new], width)
@@ -39,9 +39,18 @@ class Csr:
     def transposed(self) -> Csr:
         return Csr.of(self.columns, self.rows, self.values, self.width, len(self.starts) - 1)
 
+    def take(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Entries of these rows, in turn: place in ``rows``, column, value."""
+        sizes = np.diff(self.starts)[rows]
+        at = np.repeat(self.starts[rows], sizes) + _spread(sizes)
+        return np.repeat(np.arange(len(rows)), sizes), self.columns[at], self.values[at]
+
+    def __add__(self, other: Csr) -> Csr:
+        """The other's rows below these."""
+        return Csr(np.r_[self.starts, self.starts[-1] + other.starts[1:]], np.r_[self.columns, other.columns],
+                   np.r_[self.values, other.values], self.width)
+
     def __matmul__(self, other: Csr) -> Csr:
         """Row by row: each entry (r, k) adds its multiple of the other's row k to row r."""
-        sizes = np.diff(other.starts)[self.columns]
-        at = np.repeat(other.starts[self.columns], sizes) + _spread(sizes)
-        return Csr.of(np.repeat(self.rows, sizes), other.columns[at], np.repeat(self.values, sizes) * other.values[at],
-                      len(self.starts) - 1, other.width)
+        entry, columns, values = other.take(self.columns)
+        return Csr.of(self.rows[entry], columns, self.values[entry] * values, len(self.starts) - 1, other.width)
