@@ -301,9 +301,9 @@ def remove_repeated_strings(documents: DataFrame, doc_id: str = "doc_id", text:
                 [batch.column("doc_id"), *(pa.array(c, t) for c, t in zip(zip(*rows) if rows else [()] * 5, types))],
                 ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept"])
 
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.join(found, "text_key", "left").select("doc_id", "text", "stretches").mapInArrow(
-        cut, f"doc_id {kind}, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary")
+    added = {"n_bytes": "long", "n_removed": "long", "n_spans": "long", "kept_sha256": "string", "kept": "binary"}
+    schema = docs.select("doc_id", *(F.lit(None).cast(t).alias(c) for c, t in added.items())).schema
+    return docs.join(found, "text_key", "left").select("doc_id", "text", "stretches").mapInArrow(cut, schema)
 
 
 def repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,8 @@
 
 import random
 
+import pytest
+
 import corpus_pipeline
 from churnwise.llm.tables import read_documents, stored
 
@@ -32,3 +34,16 @@ def test_repeated_rows_and_rows_without_an_id(spark):
     near = stored(corpus_pipeline.keep_one_near_copy(spark, docs, ""), "pipeline-test")
     assert left(near) == once
     assert left(corpus_pipeline.cut_repeated_strings(spark, near, "")) == sorted([(1, twice), (0, nameless), (3, one), (0, other)])
+
+
+@pytest.mark.parametrize("texts", [[], [None, None, "", "short"]])
+def test_empty_table_and_null_texts(spark, texts):
+    docs = spark.createDataFrame([(k, t, "en", "made up", len(t or "")) for k, t in enumerate(texts)],
+                                 "doc_id long, text string, lang string, source string, n_chars long")
+    for name, stage in corpus_pipeline.STAGES[1:-1]:
+        docs = stored(stage(spark, docs, ""), "pipeline-test")
+    left = sorted((r["doc_id"], r["text"]) for r in docs.collect())
+    assert left in ([], [(0, None), (3, "short")], [(2, ""), (3, "short")], [(1, None), (3, "short")])
+    assert bool(left) == bool(texts)
+    pieces = corpus_pipeline.pack_sequences(spark, docs, "")
+    assert pieces.select("doc_id").distinct().count() == len(left)
