@@ -189,3 +189,28 @@ def test_approximate_fences_stay_within_rank_error(spark, sf0001):
         assert v in set(values)
         lo, hi = np.searchsorted(values, v, "left"), np.searchsorted(values, v, "right")
         assert lo - 0.001 * n - 1 <= q * n <= hi + 0.001 * n + 1, (side, measure)
+
+
+def test_churn_job_goes_on_after_a_failed_write(spark, sf0001, tmp_path, monkeypatch):
+    from churnwise.plans import pipeline
+    from churnwise.sources.sinks import write_table
+    data, cleaned = str(tmp_path / "data"), []
+    for name in ("invoice_lines", "cadence_policy"):
+        spark.read.parquet(f"{sf0001}/{name}.parquet").write.parquet(f"{data}/{name}.parquet")
+
+    class Untrained:
+        def __init__(self, spark, matrix, out):
+            self.results = lambda: matrix
+
+    def broken(spark, clean, policy, out, **_):
+        write_table(clean.select(F.raise_error(F.lit("made-up failure")).cast("int").alias("x")), f"{out}/customer_matrix")
+
+    clean, build = pipeline.clean_and_segment, pipeline.build_customer_matrix
+    monkeypatch.setattr(pipeline, "TrainingRun", Untrained)
+    monkeypatch.setattr(pipeline, "clean_and_segment", lambda *args: cleaned.append(1) or clean(*args))
+    monkeypatch.setattr(pipeline, "build_customer_matrix", broken)
+    with pytest.raises(pipeline.StageFailed, match="customer_matrix"):
+        pipeline.run_churn_job(spark, data)
+    monkeypatch.setattr(pipeline, "build_customer_matrix", build)
+    assert pipeline.run_churn_job(spark, data).select("customer_id", "is_churned").count() > 0
+    assert len(cleaned) == 1
