@@ -3,7 +3,9 @@
 Every shingle of a text sends out the arrivals of a Poisson process whose rate is its
 weight; each arrival falls on a random register, which keeps the earliest shingle.  A
 register of two texts agrees with the probability of their probability Jaccard
-similarity.  A shingle stops once its next arrival comes later than all that the registers
+similarity.  A shingle weighs more the more different words it has, so runs of one word
+say less.  The weight is the same in every text: a passage that one text repeats and
+another holds once brings both together all the same.  A shingle stops once its next arrival comes later than all that the registers
 hold, so a long text costs little more than one arrival per shingle.
 
 Registers are grouped into bands; texts that share a band are candidates.  Candidates are
@@ -31,14 +33,21 @@ BLOCK_SHINGLES = 1 << 19
 
 
 def shingles(data: np.ndarray, bounds: np.ndarray, size: int = SHINGLE):
-    """Distinct shingles of each text with their counts: text number, hash, count.
+    """Distinct shingles of each text with their weights: text number, hash, weight.
+
+    The weight is ``size`` plus the number of different words, so it differs by less than a factor of two.
 
     A text with fewer than ``size`` words has one shingle, all its words.
     """
     starts, ends, text = word_spans(data, bounds)
     words = word_hashes(data, starts, ends)
     found, at = window_hashes(words, text, size)
-    of = text[at]
+    of, weight = text[at], np.full(len(at), 2.0 * size)
+    for k in range(1, size):
+        seen = np.zeros(len(at), bool)
+        for back in range(1, k + 1):
+            seen |= words[at + k] == words[at + k - back]
+        weight -= seen
     n_words = np.bincount(text, minlength=len(bounds) - 1)
     short = np.flatnonzero((n_words > 0) & (n_words < size))
     if len(short):
@@ -46,10 +55,11 @@ def shingles(data: np.ndarray, bounds: np.ndarray, size: int = SHINGLE):
         whole = [np.bitwise_xor.reduce(mix(words[a:a + n] + np.arange(n, dtype=np.uint64) * ODD_A))
                  for a, n in zip(first, n_words[short])]
         found, of = np.r_[found, np.array(whole, np.uint64)], np.r_[of, short]
+        weight = np.r_[weight, np.full(len(short), 2.0 * size)]
     order = np.lexsort((found, of))
-    found, of = found[order], of[order]
+    found, of, weight = found[order], of[order], weight[order]
     new = np.flatnonzero(np.r_[True, (found[1:] != found[:-1]) | (of[1:] != of[:-1])][:len(found)])
-    return of[new], found[new], np.diff(np.r_[new, len(found)])
+    return of[new], found[new], weight[new]
 
 
 def signatures(text: np.ndarray, shingle: np.ndarray, weight: np.ndarray, texts: int, registers: int) -> np.ndarray:
@@ -75,9 +85,9 @@ def _bands(texts: DataFrame, size: int, bands: int, rows: int) -> DataFrame:
     def run(batches):
         for batch in batches:
             for row, data, bounds in text_chunks(batch.column("text")):
-                text, shingle, count = shingles(data, bounds, size)
+                text, shingle, weight = shingles(data, bounds, size)
                 some, text = np.unique(text, return_inverse=True)
-                held = signatures(text, shingle, 1 + np.log(count), len(some), bands * rows).reshape(-1, bands, rows)
+                held = signatures(text, shingle, weight, len(some), bands * rows).reshape(-1, bands, rows)
                 h = np.broadcast_to(mix(np.arange(1, bands + 1, dtype=np.uint64)), held.shape[:2])
                 for k in range(rows):
                     h = mix((h ^ held[:, :, k]) * ODD_A)
@@ -201,7 +211,7 @@ def text_classes(texts: DataFrame, threshold: float = 0.8, size: int = SHINGLE,
     """Class of every text that is similar to another: node (its key), root (the least key of the class).
 
     With the default bands a pair at the threshold shares none, and may be missed, with a
-    probability below 1e-5.
+    probability of about 1e-5; where all that two texts share are runs of one word, below 5e-3.
     """
     banded = stored(_bands(texts, size, bands, rows), "bands")
     shared = stored(banded.groupBy("band").agg(F.min("text_key").alias("first"), F.max("text_key").alias("last"))

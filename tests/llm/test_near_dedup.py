@@ -68,6 +68,27 @@ def test_large_group_of_edited_copies(spark, monkeypatch):
     assert [found[i] for i in range(len(texts))] == classes_of(texts)
 
 
+def test_passages_that_one_text_repeats(spark):
+    """Made-up pairs: the second text has a few words changed and half its passages 30 times."""
+    rng = random.Random(11)
+    words, texts = [f"w{i}" for i in range(9000)], []
+    for _ in range(150):
+        lines = [" ".join(rng.choices(words, k=30)) for _ in range(10)]
+        edited = [*lines[:-1], lines[-1] + " " + " ".join(rng.choices(words, k=4))]
+        texts += ["\n".join(lines), "\n".join(edited[:5] + [line for line in edited[5:] for _ in range(30)])]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r["doc_id"]: r["class_id"] for r in near_dedup.near_duplicates(df).collect()}
+    expected = classes_of(texts)
+    assert sum(expected[i] == i - 1 for i in range(1, 300, 2)) > 100
+    assert [found[i] for i in range(len(texts))] == expected
+
+
+def test_shingles_weigh_their_different_words():
+    data = np.frombuffer(b"a b c d e a a a a a", np.uint8)
+    _, shingle, weight = near_dedup.shingles(data, np.array([0, len(data)]))
+    assert len(shingle) == 6 and sorted(weight) == [6, 7, 8, 9, 10, 10]
+
+
 def test_registers_agree_as_often_as_texts_are_similar():
     rng = np.random.default_rng(0)
     h = rng.integers(0, 2**63, 300, dtype=np.uint64)
