@@ -6,6 +6,7 @@ from pyspark.ml.clustering import KMeansModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from churnwise.operators import cells
 from churnwise.operators import cleaning as C
 from churnwise.operators import intervals as I
 from churnwise.operators import segmentation as G
@@ -264,24 +265,30 @@ def kmeans_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
                                        "silhouette double, davies_bouldin double")
 
 
-def _saved_segment_points(spark: SparkSession, data_dir: str) -> DataFrame:
+def saved_segment_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scaled products that the saved lookup holds, with their segment."""
     scaled = _scaled(spark, product_profiles(spark, data_dir), None)
     return G.labelled_points(scaled, read_segment_lookup(spark, data_dir))
 
 
 def segment_silhouette(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact mean silhouette of the saved segments in the scaled product space."""
-    return G.exact_silhouette(_saved_segment_points(spark, data_dir))
+    return G.exact_silhouette(saved_segment_points(spark, data_dir))
 
 
 def sampled_silhouette(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silhouette of the saved segments estimated from at least 2,000 anchor products."""
-    return G.sampled_silhouette(_saved_segment_points(spark, data_dir))
+    return G.sampled_silhouette(saved_segment_points(spark, data_dir))
+
+
+def bounded_silhouette(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silhouette of the saved segments with a certified error bound, for catalogues of any size."""
+    return cells.bounded_silhouette(saved_segment_points(spark, data_dir))
 
 
 def segment_davies_bouldin(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact Davies-Bouldin index of the saved segments."""
-    return G.davies_bouldin(_saved_segment_points(spark, data_dir))
+    return G.davies_bouldin(saved_segment_points(spark, data_dir))
 
 
 def segment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
