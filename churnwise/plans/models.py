@@ -10,6 +10,7 @@ families resumes with the remaining ones.
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 from concurrent.futures import ThreadPoolExecutor
 
@@ -19,12 +20,14 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from churnwise.functions.columns import HOLDOUT_DAYS
 from churnwise.operators import evaluation as E
 from churnwise.operators import features as FE
 from churnwise.operators import models as M
 from churnwise.operators.sampling import hash_rank
 from churnwise.plans.customers import customer_matrix, prepared
 from churnwise.session import output_path
+from churnwise.sources.paths import files_fingerprint
 from churnwise.sources.sinks import current_version, read_table, record_metrics, save_model, write_and_reload, write_table
 from churnwise.sources.tables import read_cadence_policy
 
@@ -95,13 +98,18 @@ def matrix_fingerprint(cm: DataFrame) -> str:
 
 
 class TrainingRun:
-    """Stored results of tuning and evaluating the three families on one matrix."""
+    """Stored results of tuning and evaluating the three families on one matrix.
 
-    def __init__(self, spark: SparkSession, cm: DataFrame, root: str):
+    Given ``later``, a matrix of a later time, every customer of ``cm`` is used for
+    training and those of ``later`` for the test.  Otherwise a part of ``cm`` is held out.
+    """
+
+    def __init__(self, spark: SparkSession, cm: DataFrame, root: str, later: DataFrame | None = None):
         self.spark = spark
         self.cm = cm
+        self.later = later
         self.numeric, self.categorical = M.feature_roles(cm)
-        self.path = f"{root}/training/{TRAINING_LAYOUT}-{matrix_fingerprint(cm)}"
+        self.path = "-".join([f"{root}/training/{TRAINING_LAYOUT}", *(matrix_fingerprint(m) for m in (cm, later) if m is not None)])
 
     def _p(self, *parts: str) -> str:
         return "/".join([self.path, *parts])
@@ -113,6 +121,8 @@ class TrainingRun:
         return read_table(self.spark, path)
 
     def _rows(self, split: str) -> DataFrame:
+        if self.later is not None:
+            return self.cm if split == "train" else self.later
         ids = self.split().filter(F.col("split") == split).select(M.ID)
         return self.cm.join(ids, M.ID, "left_semi")
 
@@ -461,3 +471,26 @@ def churn_lift_by_decile(spark: SparkSession, data_dir: str) -> DataFrame:
     over the overall rate and cumulative share of churners captured."""
     scores = score_customers(spark, data_dir)
     return E.lift_by_decile(scores, "model_family", "probability", M.LABEL)
+
+
+def out_of_time_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train the classifiers on an earlier snapshot and test them on the customers of the next period.
+
+    The earlier snapshot lies as far before the usual one as that lies before the log's end.
+    Its labels come from lines up to the usual snapshot, so nothing of the test period
+    reaches the training.  Fails if the earlier customers have one label only.
+    """
+    clean, policy = prepared(spark, data_dir), read_cadence_policy(spark, data_dir)
+    out = output_path(spark, data_dir, f"out-of-time-{files_fingerprint(spark, clean, policy)}")
+    if not current_version(spark, f"{out}/earlier_matrix"):
+        known = FE.history(clean, FE.snapshot_of(clean))
+        earlier = FE.snapshot_of(clean) - dt.timedelta(days=HOLDOUT_DAYS)
+        write_table(FE.customer_matrix(known, earlier, policy), f"{out}/earlier_matrix")
+    train, test = read_table(spark, f"{out}/earlier_matrix"), customer_matrix(spark, data_dir)
+    sides = [m.agg(F.count(F.lit(1)), F.count_if(F.col(M.LABEL) == 1)).first() for m in (train, test)]
+    if sides[0][1] in (0, sides[0][0]):
+        raise ValueError("the customers of the earlier snapshot have one churn label only; nothing can be learned from them")
+    names = ["train_customers", "train_churned", "test_customers", "test_churned"]
+    counts = [F.lit(n).cast("long").alias(name) for name, n in zip(names, [*sides[0], *sides[1]])]
+    return TrainingRun(spark, train, out, later=test).results().select(
+        "model_family", "best_params", "roc_auc", "churn_recall", "churn_f1", *counts)
