@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from churnwise.llm.arrays import text_chunks
 from churnwise.llm.sparse import Csr
 from churnwise.llm.tables import read_documents, stored
-from churnwise.llm.workers import keep_in_worker
+from churnwise.functions.workers import keep_in_worker
 
 TABLE_PAIRS = 1 << 21
 CACHED_CHARS = 1 << 22

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnwise.llm.tables import read_documents
-from churnwise.llm.workers import keep_in_worker
+from churnwise.functions.workers import keep_in_worker
 
 # Unicode white space, spelled out because regular expression libraries differ on \s.
 SPACE = "\t-\r \x85\xa0  -     　"

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnwise.llm.tables import read_documents
-from churnwise.llm.workers import keep_in_worker
+from churnwise.functions.workers import keep_in_worker
 
 CAPACITY, END_OF_TEXT = 4096, 2
 POOL = 8_000

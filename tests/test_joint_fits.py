@@ -1,8 +1,11 @@
 """Fits that are grown together, against the same fits grown apart and against planted signal."""
 
+import os
+
 import numpy as np
 import pytest
 
+from churnwise.functions.workers import keep_in_worker
 from churnwise.operators import joint_fits as J
 
 
@@ -71,3 +74,14 @@ def test_logistic_fit_has_no_slope_left(spark, data, prepared):
     p = 1 / (1 + np.exp(-x @ fit.best))
     slope = np.r_[fit.best[:-1], 0] + 10.0 * x.T @ (weight * (p - y))
     assert np.abs(slope).max() < 1e-7
+
+
+def test_workers_keep_what_they_built_from_job_to_job(spark):
+    def build(_):
+        made = []
+        keep_in_worker("test", "1", lambda: made.append(1))
+        return os.getpid(), len(made)
+
+    one = spark.sparkContext.parallelize([0], 1)
+    runs = [one.map(build).first() for _ in range(40)]
+    assert sum(built for _, built in runs) == len({pid for pid, _ in runs}) < 40
