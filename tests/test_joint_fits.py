@@ -83,5 +83,5 @@ def test_workers_keep_what_they_built_from_job_to_job(spark):
         return os.getpid(), len(made)
 
     one = spark.sparkContext.parallelize([0], 1)
-    runs = [one.map(build).first() for _ in range(40)]
+    runs = [one.map(build).collect()[0] for _ in range(40)]
     assert sum(built for _, built in runs) == len({pid for pid, _ in runs}) < 40

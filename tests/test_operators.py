@@ -281,6 +281,16 @@ def test_kmeans_fits_recover_planted_groups_and_their_scores(spark):
     assert len(set(zip(planted, labels))) == 4
 
 
+def test_silhouettes_send_each_point_to_few_blocks(spark):
+    points = spark.range(20_000).selectExpr("id AS anchor_id", "rand(1) AS x", "rand(2) AS y", "array(int(id % 2)) AS clusters")
+    sent = []
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(G.F, "sequence", lambda first, last, real=G.F.sequence: sent.append(last) or real(first, last))
+        scores = G.silhouette_scores(points, points)
+    assert scores.count() == 20_000
+    assert all(spark.range(1).select(last).first()[0] < 8 for last in sent) and len(sent) == 2
+
+
 def test_roc_curve_keeps_the_first_score(spark):
     rows = [(0.9, 1), (0.8, 1), (0.7, 1), (0.6, 0), (0.5, 1)]
     out = E.roc_curve(spark.createDataFrame(rows, "score double, label int")).orderBy("point_no").collect()
