@@ -16,6 +16,7 @@ from churnwise.operators import segmentation as G
 from churnwise.operators import stats as S
 from churnwise.operators.expand import expand_copies
 from churnwise.operators.sampling import hash_rank
+from churnwise.plans.cleaning import tag_cleaning
 from churnwise.plans.models import assign_folds, stratified_split
 
 
@@ -36,6 +37,33 @@ def test_price_repair_uses_deduplicated_rows(spark):
     assert out == {"1": 2.0, "2": 4.0, "3": 3.0, "4": 3.0}
 
 
+def plan_of(df):
+    """The physical plan with the shuffles that Spark uses again marked as such."""
+    spark = df.sparkSession
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        return df.select("*")._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+
+
+def test_tagging_the_log_shuffles_it_once(spark, tmp_path):
+    t = ts("2022-01-01 10:00")
+    lines(spark, [("1", "10001", "a", 1, t, 2.0, 1, "UK"), ("1", "10001", "a", 1, t, 2.0, 1, "UK"),
+                  ("2", "10001", "a", 1, t, 4.0, 1, "UK"), ("3", "10001", "a", 60000, t, 0.0, 1, "UK"),
+                  ("4", "10002", "a", 1, t, None, 1, "UK"), ("5", "10001", "a", 1, t, -1.0, 1, "UK"),
+                  ("6", "POST", "a", 1, t, 1.0, 1, "UK"), ("7", "10001", "a", 1, t, 1.0, None, "UK")]
+          ).write.parquet(f"{tmp_path}/log")
+    tagged = tag_cleaning(spark.read.schema(schemas.INVOICE_LINES).parquet(f"{tmp_path}/log"))
+    rejected = tagged.filter(F.col("reason").isNotNull())
+    assert sorted((r["invoice"], r["reason"], r["price"]) for r in rejected.filter("invoice <> '4'").collect()) == [
+        ("1", "duplicate", 2.0), ("3", "extreme", 3.0), ("5", "unpriced", -1.0), ("6", "admin_code", 1.0), ("7", "anonymous", 1.0)]
+    assert [r["price"] for r in rejected.filter("invoice = '4'").collect()] == [None]
+    for df in (tagged.groupBy("reason").agg(F.sum("copies")),):
+        whole_rows = [x for x in plan_of(df).splitlines() if " Exchange hashpartitioning(invoice" in x and "ReusedExchange" not in x]
+        assert len(whole_rows) == 1
+
+
 def test_admin_codes_after_trimming_keep_case(spark):
     t = ts("2022-01-01 10:00")
     raw = lines(spark, [("1", " M ", "a", 1, t, 1.0, 1, "UK"), ("2", "m", "a", 1, t, 1.0, 1, "UK"),
