@@ -59,7 +59,7 @@ def test_tagging_the_log_shuffles_it_once(spark, tmp_path):
     assert sorted((r["invoice"], r["reason"], r["price"]) for r in rejected.filter("invoice <> '4'").collect()) == [
         ("1", "duplicate", 2.0), ("3", "extreme", 3.0), ("5", "unpriced", -1.0), ("6", "admin_code", 1.0), ("7", "anonymous", 1.0)]
     assert [r["price"] for r in rejected.filter("invoice = '4'").collect()] == [None]
-    for df in (tagged.groupBy("reason").agg(F.sum("copies")),):
+    for df in (rejected, tagged.groupBy("reason").agg(F.sum("copies"))):
         whole_rows = [x for x in plan_of(df).splitlines() if " Exchange hashpartitioning(invoice" in x and "ReusedExchange" not in x]
         assert len(whole_rows) == 1
 
