@@ -18,6 +18,7 @@ from churnwise.operators.expand import expand_copies
 from churnwise.operators.sampling import hash_rank
 from churnwise.plans.cleaning import tag_cleaning
 from churnwise.plans.models import assign_folds, stratified_split
+from churnwise.plans.segmentation import stored_profiles
 
 
 def ts(s):
@@ -64,6 +65,15 @@ def test_tagging_the_log_shuffles_it_once(spark, tmp_path):
         assert len(whole_rows) == 1
 
 
+def test_stored_profiles_do_not_read_the_lines_again(spark, tmp_path):
+    t = ts("2022-01-01 10:00")
+    clean = C.clean_lines(lines(spark, [("1", "10001", "a", 5, t, 1.0, 1, "UK"), ("2", "10001", "a", 1, t, 3.0, 2, "UK"),
+                                        ("C3", "10002", "b", -2, t, 1.0, 2, "UK")]))
+    profiles = stored_profiles(clean, str(tmp_path))
+    assert [tuple(r) for r in profiles.collect()] == [("10001", 6, 2.0, 8.0, 2)]
+    assert "Exchange" not in plan_of(profiles)
+
+
 def test_admin_codes_after_trimming_keep_case(spark):
     t = ts("2022-01-01 10:00")
     raw = lines(spark, [("1", " M ", "a", 1, t, 1.0, 1, "UK"), ("2", "m", "a", 1, t, 1.0, 1, "UK"),
