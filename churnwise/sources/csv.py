@@ -4,8 +4,8 @@ Text is quoted where needed with doubled quotes (RFC 4180), so commas, quotes
 and line breaks inside descriptions survive; timestamps are written as
 ``yyyy-MM-dd HH:mm:ss``.  An empty description is written as ``""`` and read
 back as the empty string, while a missing value stays null.  Files with
-quoted line breaks are read whole, so a large table should be written as many
-files (one per task), which keeps reading parallel.
+quoted line breaks are read whole, each by one task, so a table is written in
+files of bounded length, however large it is.
 """
 
 from __future__ import annotations
@@ -19,6 +19,7 @@ from churnwise.sources.paths import path_exists
 from churnwise.sources.sinks import current_version, write_table
 
 TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss"
+ROWS_PER_FILE = 500_000  # some 50 MB
 _EMPTY_MARK = "\u0000empty\u0000"
 _OPTIONS = {"header": "true", "quote": '"', "escape": '"', "timestampNTZFormat": TIMESTAMP_FORMAT,
             "emptyValue": '""', "nullValue": "", "ignoreLeadingWhiteSpace": "false",
@@ -27,7 +28,7 @@ _OPTIONS = {"header": "true", "quote": '"', "escape": '"', "timestampNTZFormat":
 
 def write_transactions_csv(df: DataFrame, path: str) -> None:
     """Write the clean table as headered CSV files, as the new version of the table at ``path``."""
-    write_table(df, path, fmt="csv", options=_OPTIONS)
+    write_table(df, path, fmt="csv", options={**_OPTIONS, "maxRecordsPerFile": ROWS_PER_FILE})
 
 
 def read_transactions_csv(spark: SparkSession, path: str, schema=schemas.CLEAN_LINES) -> DataFrame:

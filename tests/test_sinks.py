@@ -1,10 +1,14 @@
 """Stored tables and models: versions, failed writes, foreign folders and metrics."""
 
+import datetime as dt
+
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.ml.feature import StandardScaler, StandardScalerModel, VectorAssembler
 from pyspark.sql import functions as F
 
+from churnwise import schemas
+from churnwise.sources import csv
 from churnwise.sources.csv import read_transactions_csv, write_transactions_csv
 from churnwise.sources.sinks import current_version, read_table, record_metrics, save_model, write_and_reload, write_table
 
@@ -63,3 +67,13 @@ def test_metrics_are_appended(spark, tmp_path):
     found = sorted((r["job"], r["metric"], r["value"], r["text"]) for r in spark.read.parquet(path).collect() if r["metric"] == "rows" or r["text"])
     assert found == [("clean", "note", None, "made up"), ("clean", "rows", 5.0, None), ("clean", "rows", 6.0, None)]
     assert spark.read.parquet(path).count() == 4
+
+
+def test_csv_files_have_a_bounded_length(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv, "ROWS_PER_FILE", 10)
+    rows = [(str(i), "10001", 'a "b",\nc' if i % 2 else "", i, dt.datetime(2022, 1, 1), 2.0, 1, None, 2.0 * i, 0) for i in range(25)]
+    path = str(tmp_path / "lines")
+    write_transactions_csv(spark.createDataFrame(rows, schemas.CLEAN_LINES).coalesce(1), path)
+    stored = read_transactions_csv(spark, path)
+    assert len(stored.inputFiles()) == 3
+    assert sorted(map(tuple, stored.collect())) == sorted(rows)
