@@ -1,5 +1,7 @@
 """Job-level properties that have no single reference query."""
 
+import datetime as dt
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -149,6 +151,31 @@ def test_extracts_merged_out_of_order_keep_the_earliest_time(spark, sf0001, tmp_
     assert_frames_match(store.table().toPandas(), X.merged_lines(log, late).toPandas())
 
 
+def test_merging_compares_keys_of_the_log_and_reads_it_back_without_a_shuffle(spark, tmp_path):
+    # Made-up lines: nulls in different places, a zero with a sign, copies within and between batches.
+    columns = "invoice string, stock_code string, description string, quantity long, invoice_date timestamp_ntz, " \
+              "price double, customer_id {}, country string"
+    day, later = dt.datetime(2024, 1, 5, 9), [dt.datetime(2024, 2, d) for d in (1, 2)]
+    log = spark.createDataFrame([("1", "a", "x", 1, day, 0.0, 7, None), ("2", "a", None, 1, day, 2.0, None, "x"),
+                                 ("2", "a", None, 1, day, 2.0, None, "x")], columns.format("long"))
+    late = spark.createDataFrame([("1", "a", "x", 1, day, -0.0, 7.0, None, later[0]), ("1", "a", None, 1, day, 0.0, 7.0, "x", later[1]),
+                                  ("2", "a", None, 1, day, 2.0, float("nan"), "x", later[1]), ("3", "b", "y", 1, day, None, 8.0, "x", later[1]),
+                                  ("3", "b", "y", 1, day, None, 8.0, "x", later[0]), ("3", "b", "y", 1, day, None, 8.0, "x", later[0])],
+                                 columns.format("double") + ", extracted_at timestamp_ntz")
+    store = X.LateLineStore(spark, str(tmp_path / "store"))
+    store.initialise(log)
+    store.merge(late)
+    found = [(r["invoice"], r["description"], r["first_extracted_at"]) for r in store.table().collect()]
+    assert sorted(found, key=str) == sorted([("1", "x", None), ("2", None, None), ("1", None, later[1]), ("3", "y", later[0])], key=str)
+
+    def shuffles(df):
+        return [x for x in df._jdf.queryExecution().executedPlan().toString().splitlines() if " Exchange " in x]
+
+    assert len(shuffles(store.table())) == 1  # of the late lines
+    keys, lines = shuffles(store.held(log.dropDuplicates()))[:2]
+    assert "(_key1" in keys and "(_key1" in lines
+
+
 def test_rfm_scores_are_monotone_quintiles(spark, sf001):
     from churnwise.plans import analytics
     out = analytics.customer_rfm_scores(spark, sf001).toPandas()
