@@ -345,3 +345,12 @@ def test_values_lie_inside_their_histogram_bins(spark):
         last = r["bin"] == bins[r["m"]]
         inside = sum(m == r["m"] and r["lower"] <= x and (x < r["upper"] or last) for m, x in rows)
         assert r["count"] == (inside if r["m"] != "same" else 3 * (r["bin"] == 1)), r
+
+
+def test_edges_below_a_value_are_counted_in_two_steps(spark):
+    from churnwise.operators import stats as S
+    edges = [float(i // 2 * 2) + i / 100 for i in range(100)]
+    values = [-1.0, *edges, 15.16, 15.15, 1000.0, float("nan")]
+    rows = spark.createDataFrame([(x, edges, edges[S.STEP - 1::S.STEP]) for x in values], "x double, edges array<double>, coarse array<double>")
+    found = [r[0] for r in rows.select(S.edges_below(F.col("x"), "edges", "coarse")).collect()]
+    assert found == [100 if x != x else sum(e < x for e in edges) for x in values]

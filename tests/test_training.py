@@ -84,3 +84,19 @@ def test_a_log_too_short_for_an_earlier_label_is_refused(spark, sf001, monkeypat
     monkeypatch.setattr(models, "read_table", lambda *_: customer_matrix(spark, sf001).where("is_churned = 1"))
     with pytest.raises(ValueError, match="one churn label"):
         models.out_of_time_evaluation(spark, sf001)
+
+
+def test_large_training_sets_are_spread_for_forests_and_gathered_for_joint_fits(spark, sf001, tmp_path, monkeypatch):
+    monkeypatch.setattr(models, "FOREST_ROWS", 100)
+    monkeypatch.setattr(models, "ROWS_PER_PARTITION", 1000)
+    seen = []
+
+    def joint_rows(rows, numeric, categorical, folds, shards):
+        seen.append((rows.count(), rows.rdd.getNumPartitions(), shards))
+        raise InterruptedError
+
+    monkeypatch.setattr(M, "JointRows", joint_rows)
+    with pytest.raises(InterruptedError):
+        models.TrainingRun(spark, customer_matrix(spark, sf001), str(tmp_path)).train()
+    (n, spread, gathered), = seen
+    assert spread == math.ceil(n / 100) > gathered == math.ceil(spread / 10)
