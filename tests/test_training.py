@@ -1,6 +1,7 @@
 """Training, scoring and reloading of the churn classifiers, with small grids."""
 
 import math
+from types import SimpleNamespace
 
 import numpy as np
 import pandas as pd
@@ -100,3 +101,18 @@ def test_large_training_sets_are_spread_for_forests_and_gathered_for_joint_fits(
         models.TrainingRun(spark, customer_matrix(spark, sf001), str(tmp_path)).train()
     (n, spread, gathered), = seen
     assert spread == math.ceil(n / 100) > gathered == math.ceil(spread / 10)
+
+
+def test_forests_of_the_search_are_fitted_on_gathered_rows(spark, sf001, tmp_path, monkeypatch):
+    run = models.TrainingRun(spark, customer_matrix(spark, sf001), str(tmp_path))
+    train = models.assign_folds(run._rows("train")).repartition(4)
+    seen = []
+
+    def fit(rows):
+        seen.append(rows.rdd.getNumPartitions())
+        raise InterruptedError
+
+    monkeypatch.setattr(M, "forest", lambda *_: SimpleNamespace(fit=fit))
+    with pytest.raises(InterruptedError):
+        run._search_forest(SimpleNamespace(shards=spark.sparkContext.parallelize([0], 1)), train)
+    assert set(seen) == {1}
