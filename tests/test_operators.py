@@ -97,6 +97,16 @@ def test_net_returned_pairs_leave_segmentation_input(spark):
     assert [r["stock_code"] for r in seg.collect()] == ["10002"]
 
 
+def test_net_returned_pairs_are_dropped_with_one_shuffle_of_the_lines(spark, capsys):
+    tx = spark.createDataFrame([(1, "a", 5), (1, "a", -5), (1, "b", 2), (1, "b", -1), (None, "a", -1), (2, None, -1), (3, "a", None)],
+                               "customer_id long, stock_code string, quantity long")
+    kept = C.drop_net_returned_pairs(tx)
+    kept.explain()
+    assert capsys.readouterr().out.count("Exchange") == 1
+    assert sorted(map(str, map(tuple, kept.collect()))) == sorted(
+        map(str, [(1, "b", 2), (1, "b", -1), (None, "a", -1), (2, None, -1), (3, "a", None)]))
+
+
 # Boundary cases of the customer matrix: snapshot 2011-03-15 12:00, hand-worked expectations.
 BOUNDARY = [
     ("1", "10001", 10, "2011-03-01 13:00", 2.0, 1, "UK", 0), ("2", "10001", 5, "2011-03-15 12:00", 2.0, 1, "France", 0),
